@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A dimension side (stations, one weather row per hour, fold boundaries) is broadcast only
+after counting it against a row bound; beyond the bound the plan keeps a shuffle join
+and AQE may still convert it at run time from real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension we are willing to ship to every executor.  A station row or an
+# hourly weather row is well under 1 KiB, so the default stays far below executor memory.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
