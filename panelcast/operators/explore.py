@@ -190,8 +190,8 @@ def describe_columns(df: DataFrame, columns: list[str],
     freq = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
     w = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     freq = freq.withColumn("end", F.sum("k").over(w)).withColumn("start", F.col("end") - F.col("k"))
-    qs = spark.createDataFrame([(float(q),) for q in quantiles], "q double")
-    targets = (moments.select("column_name", "count").crossJoin(F.broadcast(qs))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    targets = (moments.select("column_name", "count", F.explode(qs).alias("q"))
                .withColumn("pos", F.col("q") * (F.col("count") - 1))
                .withColumn("lo", F.floor("pos")).withColumn("hi", F.ceil("pos")))
 

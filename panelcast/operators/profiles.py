@@ -25,7 +25,10 @@ def null_profile(df: DataFrame) -> DataFrame:
     cols = df.columns
     row = df.agg(F.count(F.lit(1)).alias("_rows"),
                  *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    return _long(row, cols, "nulls", "n").crossJoin(row.select(F.col("_rows").alias("rows")))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"),
+                               F.col("_rows").alias("rows"))
+                      for i, c in enumerate(cols)])
+    return row.select(F.inline(pairs))
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:

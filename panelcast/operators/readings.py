@@ -107,9 +107,8 @@ def _latest_first() -> Window:
         F.col("source_file").desc(), F.col("line_number").desc())
 
 
-def normalize_readings(day_records: DataFrame, ingested_at: datetime = DEFAULT_INGESTED_AT,
-                       ) -> DataFrame:
-    """Valid hourly NO2 readings in UTC, one per (station_id, observed_at), with lineage.
+def latest_valid_cells(day_records: DataFrame) -> DataFrame:
+    """The winning valid cell of every (station_id, observed_at) with its input position.
 
     Filtering precedes deduplication: an invalid later cell never hides an earlier valid
     one.  Among valid cells of a key the last in input order wins.  ``row_number() == 1``
@@ -117,9 +116,13 @@ def normalize_readings(day_records: DataFrame, ingested_at: datetime = DEFAULT_I
     """
     cells = hour_cells(pollutant_lines(day_records))
     valid = cells.where(_is_valid(cells))
-    latest = (valid.withColumn("_rank", F.row_number().over(_latest_first()))
-              .where(F.col("_rank") == 1))
-    return latest.select(
+    return (valid.withColumn("_rank", F.row_number().over(_latest_first()))
+            .where(F.col("_rank") == 1).drop("_rank"))
+
+
+def as_readings(cells: DataFrame, ingested_at: datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+    """Canonical reading columns of winning cells."""
+    return cells.select(
         "station_id", "observed_at", F.col("value").alias("no2_ug_m3"),
         F.lit("V").alias("validity"), "source_file",
         F.col("year").cast("int").alias("source_year"),
@@ -127,6 +130,12 @@ def normalize_readings(day_records: DataFrame, ingested_at: datetime = DEFAULT_I
     )
 
 
+def normalize_readings(day_records: DataFrame, ingested_at: datetime = DEFAULT_INGESTED_AT,
+                       ) -> DataFrame:
+    """Valid hourly NO2 readings in UTC, one per (station_id, observed_at), with lineage."""
+    return as_readings(latest_valid_cells(day_records), ingested_at)
+
+
 def quarantine_cells(day_records: DataFrame) -> DataFrame:
     """Every NO2 cell that normalization drops or overrides, with the first reason found.
 
