@@ -55,6 +55,40 @@ def round_half_even(c: Column | str, digits: int = 2) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def ratio_half_even(num: Column, den: Column) -> Column:
+    """num / den rounded to an integer with ties to even, in exact integer arithmetic.
+
+    For non-negative ``num`` and positive ``den`` (NULL when ``den`` is 0 or NULL).
+    Float division would decide ties by representation error instead.
+    """
+    num, den = num.cast("long"), den.cast("long")
+    rem = F.pmod(num, den)
+    q0 = ((num - rem) / den).cast("long")
+    twice = rem * 2
+    up = (F.when(twice > den, F.lit(1)).when(twice == den, F.pmod(q0, F.lit(2)))
+          .otherwise(F.lit(0)))
+    return F.when(den > 0, q0 + up)
+
+
+def percent_half_even(part: Column, whole: Column, digits: int = 2) -> Column:
+    """100 * part / whole rounded half-even to ``digits`` places, exactly (counts)."""
+    scale = 10 ** digits
+    return ratio_half_even(part.cast("long") * (100 * scale), whole) / F.lit(float(scale))
+
+
+def mean_half_even(c: Column | str, digits: int = 2, input_scale: int = 4) -> Column:
+    """Aggregate: mean rounded half-even to ``digits`` places, ties decided exactly.
+
+    Values are summed as integers at ``input_scale`` decimals (exact for inputs with no
+    more decimals than that, such as readings given to one or two places).
+    """
+    v = _col(c)
+    total = F.sum(F.round(v * F.lit(float(10 ** input_scale))).cast("long"))
+    n = F.count(v)
+    q = ratio_half_even(total, n * F.lit(10 ** (input_scale - digits)))
+    return q / F.lit(float(10 ** digits))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL (no ANSI error)."""
     return F.try_divide(num, den)

@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import round_half_even, safe_ratio
+from panelcast.functions.numbers import mean_half_even, safe_ratio
 from panelcast.functions.times import day_name, utc_to_local
 from panelcast.operators.sizing import bounded_broadcast
 
@@ -71,7 +71,7 @@ def city_hourly_mean(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     """City mean per local wall-clock hour (rounded half-even to 2 places) with the
     logged temperature of that hour (smallest non-null of repeats)."""
     means = (with_local_time(readings).groupBy(F.col("local_time").alias("local_hour"))
-             .agg(round_half_even(F.avg("no2_ug_m3"), 2).alias("no2_mean")))
+             .agg(mean_half_even("no2_ug_m3", 2).alias("no2_mean")))
     temps = temperature_by_local_hour(temperatures)
     return means.join(bounded_broadcast(temps), "local_hour", "left").select(
         "local_hour", "no2_mean", "temp")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import round_half_even, safe_ratio
+from panelcast.functions.numbers import percent_half_even
 from panelcast.functions.times import utc_to_local
 
 
@@ -73,8 +73,7 @@ def filter_retention(cells: DataFrame) -> DataFrame:
     """Share of cells that pass the validity filter (flag 'V', value >= 0)."""
     kept = (F.col("flag") == "V") & (F.col("value") >= 0)
     return (cells.agg(F.count(F.lit(1)).alias("cells"), F.count_if(kept).alias("kept"))
-            .withColumn("percent", round_half_even(
-                safe_ratio(F.col("kept") * F.lit(100.0), F.col("cells")), 2)))
+            .withColumn("percent", percent_half_even(F.col("kept"), F.col("cells"))))
 
 
 def invalid_by_hour(cells: DataFrame) -> DataFrame:
@@ -90,8 +89,8 @@ def invalid_rate(cells: DataFrame) -> DataFrame:
     agg = cells.groupBy("station_id", "hour").agg(
         F.count_if(F.col("flag") == "N").alias("n_invalid"),
         F.count_if(F.col("flag") == "V").alias("n_valid"))
-    pct = safe_ratio(F.col("n_invalid") * F.lit(100.0), F.col("n_invalid") + F.col("n_valid"))
-    return agg.withColumn("percent", round_half_even(pct, 2))
+    pct = percent_half_even(F.col("n_invalid"), F.col("n_invalid") + F.col("n_valid"))
+    return agg.withColumn("percent", pct)
 
 
 def unreliable_stations(rates: DataFrame, threshold: float = 10.0) -> DataFrame:
