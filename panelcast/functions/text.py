@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing whitespace of any kind (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# Whitespace characters removed from both ends: space, tab, line feed, carriage return,
+# vertical tab and form feed (the same set as the regular-expression class \s).
+WHITESPACE = " \t\n\r\x0b\x0c"
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_SPACE, "")
+    """Remove leading and trailing whitespace of any kind, tabs included.
+
+    A plain ``trim`` removes spaces only; trimming a character set stays a simple
+    byte scan, far cheaper than a regular expression per cell.
+    """
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE))
 
 
 def clean_flag(c: Column | str) -> Column:

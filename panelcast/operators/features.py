@@ -46,6 +46,43 @@ def seasonal_offset(h: int, period: int) -> int:
     return math.ceil(h / period) * period - h
 
 
+# Values enter the rolling sums as integers at this scale, so window sums are exact for
+# readings with up to four decimals; squares accumulate as decimal(38,0) and cannot overflow.
+ROLLING_SCALE = 10_000
+
+
+def _prefix_sums(w: Window) -> list:
+    """Running count, sum and sum of squares of the scaled value up to each row.
+
+    Running frames cost O(1) per row; a window sum is then the difference of two
+    prefix values, instead of re-aggregating up to 168 rows for every row.
+    """
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scaled = F.round(F.col("no2_ug_m3") * F.lit(float(ROLLING_SCALE))).cast("long")
+    wide = scaled.cast("decimal(38,0)")
+    return [F.count("no2_ug_m3").over(run).alias("_c"),
+            F.coalesce(F.sum(scaled).over(run), F.lit(0)).alias("_s1"),
+            F.coalesce(F.sum(wide * wide).over(run), F.lit(0).cast("decimal(38,0)")).alias("_s2")]
+
+
+def _rolling_columns(w: Window) -> list:
+    """Mean and sample deviation of the n values before each row, NULL unless all exist."""
+    out = []
+    scale = float(ROLLING_SCALE)
+    for n in ROLLING:
+        def window_sum(c: str):
+            return F.lag(c, 1, 0).over(w) - F.lag(c, n + 1, 0).over(w)
+        count, s1, s2 = window_sum("_c"), window_sum("_s1"), window_sum("_s2")
+        complete = count == n
+        mean = s1.cast("double") / F.lit(n * scale)
+        # n * sum(x^2) - (sum x)^2 is an exact integer: the variance has no cancellation.
+        num = (s2 * F.lit(n) - s1.cast("decimal(38,0)") * s1.cast("decimal(38,0)")).cast("double")
+        var = num / F.lit(float(n * (n - 1)) * scale * scale)
+        out.append(F.when(complete, mean).alias(f"no2_roll_mean_{n}h"))
+        out.append(F.when(complete, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"no2_roll_std_{n}h"))
+    return out
+
+
 def feature_frame(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS,
                   include_target: bool = True, zone: str = LOCAL_ZONE) -> DataFrame:
     """Features for every station, origin hour and horizon; incomplete rows dropped.
@@ -64,11 +101,7 @@ def feature_frame(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS,
                                "altitude_m", "station_longitude", "station_latitude"]]
     cols += calendar_features(F.col("prediction_created_at"), zone)
     cols += [F.lag(v, k).over(w).alias(f"no2_lag_{k}h") for k in LAGS]
-    for n in ROLLING:
-        frame = w.rowsBetween(-n, -1)
-        complete = F.count(v).over(frame) == n
-        cols.append(F.when(complete, F.avg(v).over(frame)).alias(f"no2_roll_mean_{n}h"))
-        cols.append(F.when(complete, F.stddev_samp(v).over(frame)).alias(f"no2_roll_std_{n}h"))
+    cols += _rolling_columns(w)
     per_h = []
     for h in horizons:
         fields = [F.lit(h).alias("horizon_hours")]
@@ -78,7 +111,8 @@ def feature_frame(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS,
             o = seasonal_offset(h, p)
             fields.append((v if o == 0 else F.lag(v, o).over(w)).alias(f"baseline_{p}h"))
         per_h.append(F.struct(*fields))
-    wide = usable.select(*cols, F.array(*per_h).alias("_h"))
+    prefixed = usable.select("*", *_prefix_sums(w))
+    wide = prefixed.select(*cols, F.array(*per_h).alias("_h"))
     long = wide.select(*[c for c in wide.columns if c != "_h"], F.inline("_h"))
     long = long.withColumn("target_at", F.col("prediction_created_at")
                            + F.make_dt_interval(hours=F.col("horizon_hours")))
