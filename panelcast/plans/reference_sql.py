@@ -316,3 +316,115 @@ REFERENCE_SQL = {
     "check_unique_grain": CHECK_UNIQUE_GRAIN_SQL,
     "functional_dependency": FUNCTIONAL_DEPENDENCY_SQL,
 }
+
+
+# Panel and features ------------------------------------------------------------------
+
+PANEL_CTE = BOTH_CTE + """,
+collapsed AS (
+  SELECT station_id, observed_at AS t, avg(no2_ug_m3) AS v FROM readings
+  WHERE station_id IS NOT NULL AND observed_at IS NOT NULL AND no2_ug_m3 IS NOT NULL
+  GROUP BY 1, 2
+),
+spans AS (SELECT station_id, min(t) AS lo, max(t) AS hi FROM collapsed GROUP BY 1),
+grid AS (
+  SELECT station_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS prediction_created_at
+  FROM spans
+),
+panel AS (
+  SELECT g.station_id, g.prediction_created_at, c.v AS no2_ug_m3,
+         coalesce(s.station_type, 'unknown') AS station_type, s.altitude_m,
+         s.longitude AS station_longitude, s.latitude AS station_latitude
+  FROM grid g
+  LEFT JOIN collapsed c ON c.station_id = g.station_id AND c.t = g.prediction_created_at
+  LEFT JOIN stations s ON s.station_id = g.station_id
+)"""
+
+_W = "PARTITION BY station_id ORDER BY prediction_created_at"
+
+
+def _frame(n: int) -> str:
+    return f"({_W} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+
+
+def _features_cte(horizons=(1, 24, 72), include_target: bool = True) -> str:
+    lags = ",\n         ".join(f"lag(no2_ug_m3, {k}) OVER ({_W}) AS no2_lag_{k}h"
+                                for k in (1, 2, 3, 24, 48, 72, 168))
+    rolls = []
+    for n in (3, 24, 168):
+        ok = f"count(no2_ug_m3) OVER {_frame(n)} = {n}"
+        rolls.append(f"CASE WHEN {ok} THEN avg(no2_ug_m3) OVER {_frame(n)} END AS no2_roll_mean_{n}h")
+        rolls.append(f"CASE WHEN {ok} THEN stddev_samp(no2_ug_m3) OVER {_frame(n)} END "
+                     f"AS no2_roll_std_{n}h")
+    shifts = sorted({o for h in horizons for o in
+                     ((-(-h // 24)) * 24 - h, (-(-h // 168)) * 168 - h) if o > 0})
+    extra = [f"lead(no2_ug_m3, {h}) OVER ({_W}) AS lead_{h}" for h in horizons]
+    extra += [f"lag(no2_ug_m3, {o}) OVER ({_W}) AS back_{o}" for o in shifts]
+    local = "timezone('Europe/Madrid', timezone('UTC', prediction_created_at))"
+    cal = (f"sin(2 * pi() * hour({local}) / 24) AS hour_sin, cos(2 * pi() * hour({local}) / 24) AS hour_cos, "
+           f"sin(2 * pi() * (isodow({local}) - 1) / 7) AS day_of_week_sin, "
+           f"cos(2 * pi() * (isodow({local}) - 1) / 7) AS day_of_week_cos, "
+           f"sin(2 * pi() * dayofyear({local}) / 365.25) AS day_of_year_sin, "
+           f"cos(2 * pi() * dayofyear({local}) / 365.25) AS day_of_year_cos, "
+           f"CAST(CASE WHEN isodow({local}) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend")
+    base = (f"""base AS (
+  SELECT *, {cal},
+         {lags},
+         {', '.join(rolls)},
+         {', '.join(extra)}
+  FROM panel
+  WHERE altitude_m IS NOT NULL AND station_longitude IS NOT NULL AND station_latitude IS NOT NULL
+)""")
+    feature_cols = ("station_id, prediction_created_at, no2_ug_m3, station_type, altitude_m, "
+                    "station_longitude, station_latitude")
+    numeric = ("hour_sin, hour_cos, day_of_week_sin, day_of_week_cos, day_of_year_sin, "
+               "day_of_year_cos, no2_lag_1h, no2_lag_2h, no2_lag_3h, no2_lag_24h, no2_lag_48h, "
+               "no2_lag_72h, no2_lag_168h, no2_roll_mean_3h, no2_roll_mean_24h, no2_roll_mean_168h, "
+               "no2_roll_std_3h, no2_roll_std_24h, no2_roll_std_168h, is_weekend")
+    parts = []
+    for h in horizons:
+        o24 = (-(-h // 24)) * 24 - h
+        o168 = (-(-h // 168)) * 168 - h
+        b24 = "no2_ug_m3" if o24 == 0 else f"back_{o24}"
+        b168 = "no2_ug_m3" if o168 == 0 else f"back_{o168}"
+        target = f", lead_{h} AS target_no2_ug_m3" if include_target else ""
+        parts.append(f"SELECT {feature_cols}, CAST({h} AS INTEGER) AS horizon_hours, {numeric}, "
+                     f"prediction_created_at + to_hours({h}) AS target_at{target}, "
+                     f"{b24} AS baseline_24h, {b168} AS baseline_168h FROM base")
+    required = [c.strip() for c in numeric.split(",")] + [
+        "altitude_m", "station_longitude", "station_latitude", "baseline_24h", "baseline_168h"]
+    if include_target:
+        required.append("target_no2_ug_m3")
+    where = " AND ".join(f"{c} IS NOT NULL" for c in required)
+    return (PANEL_CTE + ",\n" + base + ",\nfeatures AS (SELECT * FROM ("
+            + "\nUNION ALL\n".join(parts) + f") WHERE {where})")
+
+
+HOURLY_PANEL_SQL = _with(PANEL_CTE, "SELECT * FROM panel")
+FEATURE_FRAME_SQL = _with(_features_cte(), "SELECT * FROM features")
+STATION_NAIVE_ERROR_SQL = _with(_features_cte((24,)), """
+SELECT station_id, count(*) AS rows,
+       avg(abs(target_no2_ug_m3 - baseline_24h)) AS mae,
+       sqrt(avg((target_no2_ug_m3 - baseline_24h) ^ 2)) AS rmse,
+       CASE WHEN avg(abs(target_no2_ug_m3 - baseline_168h)) <> 0
+            THEN avg(abs(target_no2_ug_m3 - baseline_24h)) / avg(abs(target_no2_ug_m3 - baseline_168h))
+       END AS mase,
+       100 * avg(CASE WHEN abs(target_no2_ug_m3) + abs(baseline_24h) = 0 THEN 0
+                      ELSE 2 * abs(target_no2_ug_m3 - baseline_24h)
+                           / (abs(target_no2_ug_m3) + abs(baseline_24h)) END) AS smape
+FROM features GROUP BY station_id""")
+LATEST_FRESH_ORIGINS_SQL = _with(_features_cte(include_target=False), """
+, latest AS (SELECT horizon_hours, station_id, max(prediction_created_at) AS prediction_created_at
+             FROM features GROUP BY 1, 2),
+newest AS (SELECT horizon_hours, max(prediction_created_at) AS newest FROM features GROUP BY 1)
+SELECT l.horizon_hours, l.station_id, l.prediction_created_at,
+       l.prediction_created_at + to_hours(l.horizon_hours) AS target_at
+FROM latest l JOIN newest n USING (horizon_hours)
+WHERE l.prediction_created_at >= n.newest - INTERVAL 336 HOUR""")
+
+REFERENCE_SQL.update({
+    "hourly_panel": HOURLY_PANEL_SQL,
+    "feature_frame": FEATURE_FRAME_SQL,
+    "station_naive_error": STATION_NAIVE_ERROR_SQL,
+    "latest_fresh_origins": LATEST_FRESH_ORIGINS_SQL,
+})
