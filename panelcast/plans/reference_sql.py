@@ -428,3 +428,135 @@ REFERENCE_SQL.update({
     "station_naive_error": STATION_NAIVE_ERROR_SQL,
     "latest_fresh_origins": LATEST_FRESH_ORIGINS_SQL,
 })
+
+
+# Folds, baselines and report tables -----------------------------------------------
+
+FOLDS_CTE = _features_cte() + """,
+times AS (SELECT DISTINCT horizon_hours, prediction_created_at FROM features),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY horizon_hours ORDER BY prediction_created_at DESC) AS r
+  FROM times
+),
+folds AS (
+  SELECT s.horizon_hours, f.fold, s.prediction_created_at AS validation_start,
+         e.prediction_created_at + INTERVAL 1 HOUR AS validation_end
+  FROM (SELECT unnest([1, 2, 3]) AS fold) f
+  JOIN ranked s ON s.r = 1008 - (f.fold - 1) * 336
+  JOIN ranked e ON e.horizon_hours = s.horizon_hours AND e.r = 1008 - f.fold * 336 + 1
+),
+assigned AS (
+  SELECT x.*, f.fold, f.validation_start, f.validation_end,
+         CASE WHEN x.prediction_created_at >= f.validation_start
+                   AND x.prediction_created_at < f.validation_end
+              THEN 'validation' ELSE 'train' END AS role
+  FROM features x JOIN folds f ON x.horizon_hours = f.horizon_hours
+  WHERE (x.target_at < f.validation_start
+         AND x.prediction_created_at >= f.validation_start - INTERVAL 17520 HOUR)
+     OR (x.prediction_created_at >= f.validation_start AND x.prediction_created_at < f.validation_end)
+),
+scales AS (
+  SELECT horizon_hours, fold, station_id, count(*) AS rows,
+         avg(abs(target_no2_ug_m3 - baseline_168h)) AS scale
+  FROM assigned WHERE role = 'train' GROUP BY 1, 2, 3
+),
+preds AS (
+  SELECT station_id, prediction_created_at, horizon_hours, fold, 'seasonal_naive_24h' AS model,
+         target_no2_ug_m3 AS a, baseline_24h AS p FROM assigned WHERE role = 'validation'
+  UNION ALL
+  SELECT station_id, prediction_created_at, horizon_hours, fold, 'seasonal_naive_168h',
+         target_no2_ug_m3, baseline_168h FROM assigned WHERE role = 'validation'
+),
+grouped AS (
+  SELECT model, horizon_hours, fold, station_id, grouping(station_id) AS overall,
+         count(*) AS rows, avg(abs(a - p)) AS mae, sqrt(avg((a - p) ^ 2)) AS rmse,
+         100 * avg(CASE WHEN abs(a) + abs(p) = 0 THEN 0 ELSE 2 * abs(a - p) / (abs(a) + abs(p)) END)
+           AS smape,
+         min(prediction_created_at) AS lo, max(prediction_created_at) AS hi
+  FROM preds
+  GROUP BY GROUPING SETS ((model, horizon_hours, fold), (model, horizon_hours, fold, station_id))
+),
+fold_mean AS (SELECT horizon_hours, fold, avg(scale) AS mean_scale FROM scales GROUP BY 1, 2),
+metrics AS (
+  SELECT CASE WHEN g.overall = 1 THEN 'overall' ELSE 'station' END AS scope,
+         CASE WHEN g.overall = 1 THEN NULL ELSE g.station_id END AS station_id,
+         g.model, CAST(g.horizon_hours AS INTEGER) AS horizon_hours, CAST(g.fold AS INTEGER) AS fold,
+         strftime(g.lo, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS validation_start,
+         strftime(g.hi, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS validation_end,
+         g.rows, g.mae, g.rmse,
+         CASE WHEN (CASE WHEN g.overall = 1 THEN m.mean_scale
+                         ELSE coalesce(s.scale, m.mean_scale) END) <> 0
+              THEN g.mae / (CASE WHEN g.overall = 1 THEN m.mean_scale
+                                 ELSE coalesce(s.scale, m.mean_scale) END) END AS mase,
+         g.smape
+  FROM grouped g
+  LEFT JOIN fold_mean m ON m.horizon_hours = g.horizon_hours AND m.fold = g.fold
+  LEFT JOIN scales s ON g.overall = 0 AND s.horizon_hours = g.horizon_hours AND s.fold = g.fold
+                    AND s.station_id = g.station_id
+),
+summary AS (
+  SELECT horizon_hours, model, avg(mae) AS mae, avg(rmse) AS rmse, avg(mase) AS mase,
+         avg(smape) AS smape
+  FROM metrics WHERE scope = 'overall' GROUP BY 1, 2
+),
+ranking AS (
+  SELECT station_id, avg(mae) AS mae, count(*) AS folds,
+         CAST(rank() OVER (ORDER BY avg(mae)) AS INTEGER) AS rank
+  FROM metrics WHERE scope = 'station' AND model = 'seasonal_naive_24h' AND horizon_hours = 24
+  GROUP BY station_id
+),
+example AS (
+  SELECT station_id, mae, median_mae FROM (
+    SELECT *, median(mae) OVER () AS median_mae FROM ranking)
+  ORDER BY round(abs(mae - median_mae), 9), mae, station_id LIMIT 1
+)"""
+
+ROLLING_ORIGIN_FOLDS_SQL = _with(FOLDS_CTE, """
+SELECT f.horizon_hours, f.fold, f.validation_start, f.validation_end,
+       count_if(a.role = 'train') AS train_rows, count_if(a.role = 'validation') AS validation_rows
+FROM folds f LEFT JOIN assigned a ON a.horizon_hours = f.horizon_hours AND a.fold = f.fold
+GROUP BY ALL""")
+FOLD_ASSIGNMENT_SQL = _with(FOLDS_CTE, """
+SELECT station_id, prediction_created_at, horizon_hours, fold, role FROM assigned""")
+MASE_SCALES_SQL = _with(FOLDS_CTE, "SELECT * FROM scales")
+BACKTEST_SEASONAL_NAIVE_SQL = _with(FOLDS_CTE, "SELECT * FROM metrics")
+MODEL_SUMMARY_SQL = _with(FOLDS_CTE, "SELECT * FROM summary")
+MAE_BY_HORIZON_SQL = _with(FOLDS_CTE, """
+SELECT horizon_hours, max(CASE WHEN model = 'seasonal_naive_24h' THEN mae END) AS seasonal_naive_24h,
+       max(CASE WHEN model = 'seasonal_naive_168h' THEN mae END) AS seasonal_naive_168h
+FROM summary GROUP BY horizon_hours""")
+IMPROVEMENT_OVER_NAIVE_SQL = _with(FOLDS_CTE, """
+, best AS (SELECT horizon_hours, min(mae) AS best_naive_mae FROM summary
+           WHERE model IN ('seasonal_naive_24h', 'seasonal_naive_168h') GROUP BY 1)
+SELECT s.horizon_hours, s.model, s.mae, b.best_naive_mae,
+       CASE WHEN b.best_naive_mae <> 0 THEN 100 * (b.best_naive_mae - s.mae) / b.best_naive_mae END
+         AS improvement_pct
+FROM summary s LEFT JOIN best b USING (horizon_hours)""")
+STATION_MAE_RANKING_SQL = _with(FOLDS_CTE, "SELECT * FROM ranking")
+MEDIAN_ERROR_STATION_SQL = _with(FOLDS_CTE, "SELECT * FROM example")
+STATION_FORECAST_SCORECARD_SQL = _with(FOLDS_CTE, """
+, per AS (
+  SELECT station_id, horizon_hours,
+         avg(CASE WHEN model = 'seasonal_naive_24h' THEN mae END) AS mae_24h,
+         avg(CASE WHEN model = 'seasonal_naive_168h' THEN mae END) AS mae_168h
+  FROM metrics WHERE scope = 'station' GROUP BY 1, 2),
+best AS (
+  SELECT *, CASE WHEN mae_24h IS NULL OR mae_168h < mae_24h THEN 'seasonal_naive_168h'
+                 ELSE 'seasonal_naive_24h' END AS best_model,
+         CASE WHEN mae_24h IS NULL OR mae_168h < mae_24h THEN mae_168h ELSE mae_24h END AS best_mae
+  FROM per)
+SELECT *, CAST(rank() OVER (PARTITION BY horizon_hours ORDER BY best_mae) AS INTEGER) AS rank
+FROM best""")
+
+REFERENCE_SQL.update({
+    "rolling_origin_folds": ROLLING_ORIGIN_FOLDS_SQL,
+    "fold_assignment": FOLD_ASSIGNMENT_SQL,
+    "mase_scales": MASE_SCALES_SQL,
+    "backtest_seasonal_naive": BACKTEST_SEASONAL_NAIVE_SQL,
+    "model_summary": MODEL_SUMMARY_SQL,
+    "mae_by_horizon": MAE_BY_HORIZON_SQL,
+    "improvement_over_naive": IMPROVEMENT_OVER_NAIVE_SQL,
+    "station_mae_ranking": STATION_MAE_RANKING_SQL,
+    "median_error_station": MEDIAN_ERROR_STATION_SQL,
+    "station_forecast_scorecard": STATION_FORECAST_SCORECARD_SQL,
+})
