@@ -560,3 +560,134 @@ REFERENCE_SQL.update({
     "median_error_station": MEDIAN_ERROR_STATION_SQL,
     "station_forecast_scorecard": STATION_FORECAST_SCORECARD_SQL,
 })
+
+
+# Weather and the station-hourly mart ----------------------------------------------
+
+_VARS = ["temperature_2m", "relative_humidity_2m", "precipitation", "pressure_msl",
+         "wind_speed_10m", "wind_direction_10m"]
+_ARR = {v: f"CAST(json_extract(payload, '$.hourly.{v}') AS VARCHAR[])" for v in ["time"] + _VARS}
+_MISSING = " OR ".join(f"{_ARR[v]} IS NULL" for v in _VARS)
+_UNEQUAL = " OR ".join(f"len({_ARR[v]}) <> len({_ARR['time']})" for v in _VARS)
+
+WEATHER_CTE = f"""
+parsed AS (
+  SELECT doc_id, fetched_at, request_start, request_end, request_latitude, request_longitude,
+         json_valid(payload) AS ok, json_extract(payload, '$.error') AS err,
+         json_extract(payload, '$.hourly') AS hourly,
+         json_extract_string(payload, '$.latitude') AS plat,
+         json_extract_string(payload, '$.longitude') AS plon,
+         {', '.join(f"{_ARR[v]} AS a_{v}" for v in ["time"] + _VARS)}
+  FROM weather_payloads
+),
+docs AS (
+  SELECT *,
+         CASE WHEN TRY_CAST(request_end AS DATE) < TRY_CAST(request_start AS DATE) THEN 'reversed_range'
+              WHEN ok IS NOT TRUE THEN 'unparsable_payload'
+              WHEN err IS NOT NULL AND hourly IS NULL THEN 'error_document'
+              WHEN a_time IS NULL THEN 'missing_time'
+              WHEN {' OR '.join(f"a_{v} IS NULL" for v in _VARS)} THEN 'missing_variable'
+              WHEN {' OR '.join(f"len(a_{v}) <> len(a_time)" for v in _VARS)} THEN 'unequal_lengths'
+         END AS reason
+  FROM parsed
+),
+elements AS (
+  SELECT doc_id, fetched_at, i AS pos,
+         coalesce({_dec('plat')}, request_latitude) AS latitude,
+         coalesce({_dec('plon')}, request_longitude) AS longitude,
+         a_time[i + 1] AS t,
+         {', '.join(_dec(f"a_{v}[i + 1]") + f' AS {v}' for v in _VARS)}
+  FROM docs, unnest(range(len(a_time))) AS u(i)
+  WHERE reason IS NULL
+),
+weather AS (
+  SELECT CASE WHEN regexp_matches({_strip('t')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}$')
+              THEN try_strptime({_strip('t')}, '%Y-%m-%dT%H:%M') END AS observed_at,
+         {', '.join(_VARS)}, latitude, longitude, 'weather_api' AS source,
+         TIMESTAMP '{_INGESTED}' AS ingested_at
+  FROM elements
+  WHERE (CASE WHEN regexp_matches({_strip('t')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}$')
+              THEN try_strptime({_strip('t')}, '%Y-%m-%dT%H:%M') END) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY observed_at ORDER BY fetched_at DESC, doc_id DESC, pos) = 1
+)"""
+
+HOURLY_MART_CTE = BOTH_CTE + "," + WEATHER_CTE + f""",
+station_hourly AS (
+  SELECT r.station_id, r.observed_at, r.no2_ug_m3, s.station_name, s.station_type, s.altitude_m,
+         s.longitude AS station_longitude, s.latitude AS station_latitude,
+         {', '.join('w.' + v for v in _VARS)}, r.source_year, r.ingested_at
+  FROM readings r JOIN stations s ON r.station_id = s.station_id AND s.measures_no2
+  LEFT JOIN weather w ON w.observed_at = r.observed_at
+)"""
+
+NORMALIZE_WEATHER_SQL = _with(WEATHER_CTE, "SELECT * FROM weather")
+STAGE_WEATHER_SQL = NORMALIZE_WEATHER_SQL
+STATION_HOURLY_MART_SQL = _with(HOURLY_MART_CTE, "SELECT * FROM station_hourly")
+API_WEATHER_JOIN_SQL = _with(WEATHER_CTE, """
+SELECT timezone('UTC', a.time) AS time, a.pm10, a.pm2_5, a.carbon_monoxide, a.nitrogen_dioxide,
+       a.ozone, w.temperature_2m, w.wind_speed_10m
+FROM air_api_hourly a JOIN weather w ON w.observed_at = timezone('UTC', a.time)""")
+
+_CORR_COLS = ["no2_ug_m3"] + _VARS
+_pairs = []
+for _a in _CORR_COLS:
+    for _b in _CORR_COLS:
+        _r = ("1.0" if _a == _b else
+              f"regr_sxy({_a}, {_b}) / sqrt(regr_sxx({_a}, {_b}) * regr_syy({_a}, {_b}))")
+        _pairs.append(
+            f"SELECT '{_a}' AS col_a, '{_b}' AS col_b, regr_count({_a}, {_b}) AS n, "
+            f"CASE WHEN regr_count({_a}, {_b}) >= 2 AND regr_sxx({_a}, {_b}) > 0 "
+            f"AND regr_syy({_a}, {_b}) > 0 THEN greatest(-1.0, least(1.0, {_r})) END AS r "
+            f"FROM station_hourly")
+CORRELATION_MATRIX_SQL = _with(HOURLY_MART_CTE, "\nUNION ALL\n".join(_pairs))
+LINEAR_TREND_SQL = _with(HOURLY_MART_CTE, """
+, geo AS (SELECT m.mean_no2, s.latitude
+          FROM (SELECT station_id, avg(no2_ug_m3) AS mean_no2 FROM readings GROUP BY 1) m
+          LEFT JOIN stations s ON m.station_id = s.station_id)
+SELECT 'temperature' AS relation, regr_count(no2_ug_m3, temperature_2m) AS n,
+       CASE WHEN regr_count(no2_ug_m3, temperature_2m) >= 2 AND regr_sxx(no2_ug_m3, temperature_2m) > 0
+            THEN regr_slope(no2_ug_m3, temperature_2m) END AS slope,
+       CASE WHEN regr_count(no2_ug_m3, temperature_2m) >= 2 AND regr_sxx(no2_ug_m3, temperature_2m) > 0
+            THEN regr_intercept(no2_ug_m3, temperature_2m) END AS intercept
+FROM station_hourly
+UNION ALL
+SELECT 'latitude', regr_count(mean_no2, latitude),
+       CASE WHEN regr_count(mean_no2, latitude) >= 2 AND regr_sxx(mean_no2, latitude) > 0
+            THEN regr_slope(mean_no2, latitude) END,
+       CASE WHEN regr_count(mean_no2, latitude) >= 2 AND regr_sxx(mean_no2, latitude) > 0
+            THEN regr_intercept(mean_no2, latitude) END
+FROM geo""")
+DESCRIBE_READINGS_SQL = _with(HOURLY_MART_CTE, "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM station_hourly"
+    for c in ["no2_ug_m3", "altitude_m"] + _VARS))
+WEATHER_SENSITIVITY_SQL = _with(HOURLY_MART_CTE, """
+SELECT station_id, regr_count(no2_ug_m3, temperature_2m) AS n_temp,
+       CASE WHEN regr_count(no2_ug_m3, temperature_2m) >= 2 AND regr_sxx(no2_ug_m3, temperature_2m) > 0
+                 AND regr_syy(no2_ug_m3, temperature_2m) > 0
+            THEN regr_sxy(no2_ug_m3, temperature_2m)
+                 / sqrt(regr_sxx(no2_ug_m3, temperature_2m) * regr_syy(no2_ug_m3, temperature_2m)) END
+         AS r_temp,
+       CASE WHEN regr_count(no2_ug_m3, temperature_2m) >= 2 AND regr_sxx(no2_ug_m3, temperature_2m) > 0
+                 AND regr_syy(no2_ug_m3, temperature_2m) > 0
+            THEN regr_sxy(no2_ug_m3, temperature_2m) / regr_sxx(no2_ug_m3, temperature_2m) END
+         AS slope_temp,
+       regr_count(no2_ug_m3, wind_speed_10m) AS n_wind,
+       CASE WHEN regr_count(no2_ug_m3, wind_speed_10m) >= 2 AND regr_sxx(no2_ug_m3, wind_speed_10m) > 0
+                 AND regr_syy(no2_ug_m3, wind_speed_10m) > 0
+            THEN regr_sxy(no2_ug_m3, wind_speed_10m)
+                 / sqrt(regr_sxx(no2_ug_m3, wind_speed_10m) * regr_syy(no2_ug_m3, wind_speed_10m)) END
+         AS r_wind
+FROM station_hourly GROUP BY station_id""")
+
+REFERENCE_SQL.update({
+    "normalize_weather": NORMALIZE_WEATHER_SQL,
+    "stage_weather": STAGE_WEATHER_SQL,
+    "station_hourly_mart": STATION_HOURLY_MART_SQL,
+    "api_weather_join": API_WEATHER_JOIN_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "linear_trend": LINEAR_TREND_SQL,
+    "describe_readings": DESCRIBE_READINGS_SQL,
+    "weather_sensitivity": WEATHER_SENSITIVITY_SQL,
+})
