@@ -691,3 +691,88 @@ REFERENCE_SQL.update({
     "describe_readings": DESCRIBE_READINGS_SQL,
     "weather_sensitivity": WEATHER_SENSITIVITY_SQL,
 })
+
+
+# Further exploratory and report tables ----------------------------------------------
+
+UNRELIABLE_STATIONS_SQL = _with(CELLS_CTE, """
+, rates AS (
+  SELECT station_id, hour, {pct} AS percent
+  FROM (SELECT station_id, hour, count_if(flag = 'N') AS n_invalid, count_if(flag = 'V') AS n_valid
+        FROM cells GROUP BY station_id, hour))
+SELECT station_id, max(percent) AS max_percent, count_if(percent > 10) AS hours_above
+FROM rates GROUP BY station_id HAVING max(percent) > 10""".replace(
+    "{pct}", _percent("n_invalid", "n_invalid + n_valid")))
+TOP_PERIODS_SQL = _with(READINGS_CTE, """
+, h AS (SELECT hour(local_time) AS hour, avg(no2_ug_m3) AS mean_no2 FROM local_readings GROUP BY 1),
+d AS (SELECT CAST(local_time AS DATE) AS obs_date, avg(no2_ug_m3) AS mean_no2
+      FROM local_readings GROUP BY 1)
+SELECT 'hour' AS kind, CAST(row_number() OVER (ORDER BY mean_no2 DESC, hour) AS INTEGER) AS rank,
+       CAST(hour AS VARCHAR) AS period, mean_no2
+FROM h QUALIFY row_number() OVER (ORDER BY mean_no2 DESC, hour) <= 4
+UNION ALL
+SELECT 'date', CAST(row_number() OVER (ORDER BY mean_no2 DESC, obs_date) AS INTEGER),
+       strftime(obs_date, '%Y-%m-%d'), mean_no2
+FROM d QUALIFY row_number() OVER (ORDER BY mean_no2 DESC, obs_date) <= 2""")
+ENRICH_WITH_TEMPERATURE_SQL = _with(LEGACY_CTE + "," + STATIONS_CTE, """
+, t AS (SELECT TRY_CAST(date AS DATE) AS t_date, hour AS t_label, min(temp) AS temp
+        FROM city_temperatures GROUP BY 1, 2)
+SELECT l.source_file, l.line_number, l.station_id, l.time, l.value, t.temp, s.station_name,
+       s.station_type, s.altitude_m, s.longitude, s.latitude
+FROM legacy l
+LEFT JOIN t ON t.t_date = CAST(l.time AS DATE) AND t.t_label = hour(l.time) + 1
+LEFT JOIN stations s ON s.station_id = l.station_id""")
+_CITY = """
+, t AS (SELECT CAST(date AS DATE) + to_hours(hour - 1) AS local_hour, min(temp) AS temp
+        FROM city_temperatures WHERE TRY_CAST(date AS DATE) IS NOT NULL
+          AND hour BETWEEN 1 AND 24 GROUP BY 1),
+city AS (
+  SELECT m.local_hour, m.no2_mean, t.temp, hour(m.local_hour) AS hour,
+         dayname(m.local_hour) AS day_name
+  FROM (SELECT local_time AS local_hour, {mean} AS no2_mean FROM local_readings GROUP BY 1) m
+  LEFT JOIN t ON m.local_hour = t.local_hour),
+split AS (
+  SELECT *, CASE WHEN i < n * 7 // 10 THEN 'train' WHEN i < n * 9 // 10 THEN 'validation'
+                 ELSE 'test' END AS role
+  FROM (SELECT *, row_number() OVER (ORDER BY local_hour) - 1 AS i, count(*) OVER () AS n FROM city))
+""".replace("{mean}", _mean2("no2_ug_m3"))
+CHRONOLOGICAL_SPLIT_SQL = _with(READINGS_CTE, _CITY + """
+SELECT local_hour, no2_mean, temp, hour, day_name, role FROM split""")
+WEEKDAY_MEAN_BASELINE_SQL = _with(READINGS_CTE, _CITY + """
+, base AS (SELECT day_name, avg(no2_mean) AS baseline FROM split WHERE role = 'train' GROUP BY 1)
+SELECT v.day_name, any_value(b.baseline) AS baseline, count(*) AS rows,
+       avg(abs(v.no2_mean - b.baseline)) AS mae, avg((v.no2_mean - b.baseline) ^ 2) AS mse
+FROM split v LEFT JOIN base b USING (day_name) WHERE v.role = 'validation' GROUP BY v.day_name""")
+DATASET_SUMMARY_SQL = _with(FOLDS_CTE, """
+SELECT (SELECT count(*) FROM readings) AS observation_rows,
+       (SELECT count(*) FROM stations) AS station_catalogue_rows,
+       (SELECT count(DISTINCT station_id) FROM readings) AS observation_stations,
+       (SELECT strftime(min(observed_at), '%Y-%m-%dT%H:%M:%S') || '+00:00' FROM readings)
+         AS observation_start,
+       (SELECT strftime(max(observed_at), '%Y-%m-%dT%H:%M:%S') || '+00:00' FROM readings)
+         AS observation_end,
+       (SELECT count(DISTINCT station_id) FROM metrics WHERE scope = 'station')
+         AS backtest_station_count,
+       (SELECT station_id FROM example) AS example_station_id""")
+CHECK_FRESHNESS_SQL = _with(READINGS_CTE + "," + WEATHER_CTE, f"""
+, loads AS (SELECT 'readings' AS table_name, max(ingested_at) AS max_loaded_at FROM readings
+            UNION ALL SELECT 'weather', max(ingested_at) FROM weather)
+SELECT table_name, max_loaded_at,
+       date_diff('second', max_loaded_at, TIMESTAMP '{_INGESTED}' + INTERVAL 20 DAY) / 3600.0 AS age_hours,
+       CASE WHEN max_loaded_at IS NULL THEN 'error'
+            WHEN date_diff('second', max_loaded_at, TIMESTAMP '{_INGESTED}' + INTERVAL 20 DAY) > 45 * 86400
+              THEN 'error'
+            WHEN date_diff('second', max_loaded_at, TIMESTAMP '{_INGESTED}' + INTERVAL 20 DAY) > 14 * 86400
+              THEN 'warn'
+            ELSE 'pass' END AS status
+FROM loads""")
+
+REFERENCE_SQL.update({
+    "unreliable_stations": UNRELIABLE_STATIONS_SQL,
+    "top_periods": TOP_PERIODS_SQL,
+    "enrich_with_temperature": ENRICH_WITH_TEMPERATURE_SQL,
+    "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
+    "weekday_mean_baseline": WEEKDAY_MEAN_BASELINE_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "check_freshness": CHECK_FRESHNESS_SQL,
+})
