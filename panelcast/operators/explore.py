@@ -290,3 +290,23 @@ def approx_station_quantiles(readings: DataFrame, accuracy: int = 10_000) -> Dat
     agg = readings.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return agg.select("station_id", "rows", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p95"))
+
+
+def ordered_preview(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in key order (Spark plans a top-k, not a full sort)."""
+    return df.orderBy(*keys).limit(n)
+
+
+def slice_readings(df: DataFrame, station_names: list[str] | None = None,
+                   missing_on=None, exclude_time=None, time_col: str = "time",
+                   value_col: str = "value") -> DataFrame:
+    """Notebook-style slices: named stations, one day's missing values, or all rows but
+    one timestamp.  Each argument adds one predicate."""
+    out = df
+    if station_names is not None:
+        out = out.where(F.col("station_name").isin(station_names))
+    if missing_on is not None:
+        out = out.where((F.to_date(time_col) == F.lit(missing_on)) & F.col(value_col).isNull())
+    if exclude_time is not None:
+        out = out.where(F.col(time_col) != F.lit(exclude_time))
+    return out

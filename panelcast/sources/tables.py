@@ -93,3 +93,27 @@ def source_years(day_records_df: DataFrame) -> DataFrame:
     year = F.regexp_extract("source_file", r"^hourly_(\d{4})/", 1)
     return (day_records_df.select(year.alias("y")).where(F.col("y") != "")
             .distinct().select(F.col("y").cast("int").alias("year")))
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_col: str = "source_year",
+                     years: list[int] | None = None) -> DataFrame:
+    """A year-partitioned dataset with partition discovery; a year filter prunes folders.
+
+    Fails when the dataset is absent.
+    """
+    pin_utc(spark)
+    try:
+        df = spark.read.parquet(path)
+    except Exception as exc:  # missing folder: report it as the dataset being absent
+        raise FileNotFoundError(f"no dataset under {path}") from exc
+    return df if years is None else df.where(F.col(partition_col).isin(years))
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Append batches (months, years, horizons) by column name, keeping duplicates."""
+    if not frames:
+        raise ValueError("no batch to append")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -99,3 +99,15 @@ def test_contract_check_rejects_wrong_schema(spark, table):
     assert ("extra", "extra") in issues
     with pytest.raises(ValueError):
         assert_contract(table, df, declared)
+
+
+def test_partitioned_read_prunes_years_and_union_keeps_duplicates(spark, work_dir):
+    from panelcast.sources.tables import read_partitioned, union_batches
+    path = os.path.join(work_dir, "parts")
+    a = spark.createDataFrame([("s", 2024, 1.0), ("s", 2025, 2.0)], "k string, source_year int, v double")
+    writers.write_year_partition(a, path)
+    assert read_partitioned(spark, path, years=[2025]).count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_partitioned(spark, os.path.join(work_dir, "absent"))
+    both = union_batches([a, a.drop("v")])
+    assert both.count() == 4 and both.where("v IS NULL").count() == 2
