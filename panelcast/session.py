@@ -57,16 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint dir).
     Only when neither is set, as in a local test session, a private folder is created
-    and registered, so later calls in the same session agree.
+    and registered as the context's checkpoint dir, so later calls in the same session
+    agree.  (``spark.checkpoint.dir`` itself is fixed once the context runs.)
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="panelcast-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
