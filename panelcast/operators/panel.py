@@ -7,7 +7,7 @@ every per-station window that follows by the time span, not by data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.sizing import bounded_broadcast
@@ -24,12 +24,37 @@ def collapse_duplicates(readings: DataFrame) -> DataFrame:
             .agg(F.avg("no2_ug_m3").alias("no2_ug_m3")))
 
 
-def hourly_grid(collapsed: DataFrame) -> DataFrame:
-    """Every hour from each station's first to last reading, stepping from the first."""
-    spans = collapsed.groupBy("station_id").agg(F.min("prediction_created_at").alias("lo"),
-                                                F.max("prediction_created_at").alias("hi"))
-    return spans.select("station_id", F.explode(F.sequence(
-        "lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("prediction_created_at"))
+HOUR_MICROS = 3_600_000_000
+
+
+def fill_hour_gaps(collapsed: DataFrame) -> DataFrame:
+    """Every hour from each station's first to last reading, stepping from the first.
+
+    One shuffle on ``station_id``; no spine table and no join.  Each reading emits the grid
+    hours from itself (rounded up to the grid) to just before the next reading, and carries
+    its value only on the hour it sits on.  Offsets from the first reading are exact
+    integer microseconds, so a reading off the grid marks the span but holds no grid hour.
+    The output stays partitioned by ``station_id`` for the feature windows that follow.
+    """
+    by_station = Window.partitionBy("station_id")
+    in_order = by_station.orderBy("prediction_created_at")
+    t = F.unix_micros("prediction_created_at")
+    lo = F.min(t).over(by_station)
+    nxt = F.lead(t).over(in_order)
+    rows = collapsed.repartition("station_id").select(
+        "station_id", "no2_ug_m3", lo.alias("_lo"), (t - lo).alias("_off"),
+        (nxt - lo).alias("_next"))
+    # Offsets are non-negative, so integer ``div`` is floor division.
+    first = F.expr(f"((_off + {HOUR_MICROS - 1}) div {HOUR_MICROS}) * {HOUR_MICROS}")
+    last = F.expr(f"CASE WHEN _next IS NULL THEN (_off div {HOUR_MICROS}) * {HOUR_MICROS} "
+                  f"ELSE ((_next - 1) div {HOUR_MICROS}) * {HOUR_MICROS} END")
+    offsets = F.when(last >= first, F.sequence(first, last, F.lit(HOUR_MICROS).cast("long")))
+    grid = rows.select("station_id", "no2_ug_m3", "_lo", "_off",
+                       F.explode(offsets).alias("_g"))
+    return grid.select(
+        "station_id",
+        F.timestamp_micros(F.col("_lo") + F.col("_g")).alias("prediction_created_at"),
+        F.when(F.col("_g") == F.col("_off"), F.col("no2_ug_m3")).alias("no2_ug_m3"))
 
 
 def attach_station_metadata(grid: DataFrame, stations: DataFrame) -> DataFrame:
@@ -46,5 +71,4 @@ def hourly_panel(readings: DataFrame, stations: DataFrame, check_empty: bool = T
     collapsed = collapse_duplicates(readings)
     if check_empty and collapsed.isEmpty():
         raise ValueError("hourly panel: no complete reading to build a panel from")
-    panel = hourly_grid(collapsed).join(collapsed, ["station_id", "prediction_created_at"], "left")
-    return attach_station_metadata(panel, stations).select(*PANEL_COLUMNS)
+    return attach_station_metadata(fill_hour_gaps(collapsed), stations).select(*PANEL_COLUMNS)

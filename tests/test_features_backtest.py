@@ -54,6 +54,44 @@ def test_panel_fills_gaps_and_marks_unknown_station(spark):
     assert rows[2].no2_ug_m3 == 3.0 and rows[0].station_type == "unknown"
 
 
+def _grid_by_brute_force(rows):
+    """Spine of hours from each station's first reading, joined back to averaged readings."""
+    sums = {}
+    for sid, t, v in rows:
+        if sid is not None and t is not None and v is not None:
+            acc = sums.setdefault((sid, t), [0.0, 0])
+            acc[0] += v
+            acc[1] += 1
+    out = set()
+    for sid in {k[0] for k in sums}:
+        times = sorted(t for s, t in sums if s == sid)
+        t = times[0]
+        while t <= times[-1]:
+            acc = sums.get((sid, t))
+            out.add((sid, t, acc[0] / acc[1] if acc else None))
+            t += timedelta(hours=1)
+    return out
+
+
+def test_panel_gap_fill_matches_spine_and_join(spark):
+    t0 = datetime(2024, 3, 30, 22, 0)
+    h = timedelta(hours=1)
+    rows = [
+        ("A", t0, 10.0), ("A", t0, 20.0), ("A", t0 + 3 * h, 5.0),
+        ("A", t0 + 3 * h + timedelta(minutes=30), 7.0),  # off the grid: marks the span only
+        ("A", t0 + 6 * h + timedelta(minutes=10), 8.0),  # last reading, off the grid
+        ("B", t0 + 2 * h, 1.0),                           # a single reading
+        ("C", t0, None), ("C", t0 + h, 2.0), ("C", t0 + 4 * h, 3.0),
+        (None, t0, 4.0), ("D", None, 4.0),
+    ]
+    readings = spark.createDataFrame(rows, "station_id string, observed_at timestamp, "
+                                           "no2_ug_m3 double")
+    got = {(r.station_id, r.prediction_created_at, r.no2_ug_m3)
+           for r in pn.fill_hour_gaps(pn.collapse_duplicates(readings)).collect()}
+    assert got == _grid_by_brute_force(rows)
+    assert ("A", t0 + 6 * h, None) in got and len([g for g in got if g[0] == "A"]) == 7
+
+
 def _fold_features(spark):
     start = datetime(2024, 1, 1)
     rows = [("S1", start + timedelta(hours=i), start + timedelta(hours=i + 72), 72, 1.0, 1.0)
