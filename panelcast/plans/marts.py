@@ -52,14 +52,17 @@ def station_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_layers(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Stage as temp views, save the three mart tables under ``out_dir``, return all layers.
+    """Save the staging and mart tables under ``out_dir`` and register them as temp views.
 
-    Each table is written once and read back, so tests and later layers scan files
-    instead of recomputing normalization.
+    Each table is written once and read back, so the marts and the data tests scan files
+    instead of normalizing the raw day records again for every consumer.
     """
-    readings = mt.stage_readings(inputs.readings(spark, data_dir))
-    stations = mt.stage_stations(inputs.stations(spark, data_dir))
-    weather = mt.stage_weather(inputs.weather(spark, data_dir))
+    readings = write_snapshot(mt.stage_readings(inputs.readings(spark, data_dir)),
+                              os.path.join(out_dir, "stg_readings"))
+    stations = write_snapshot(mt.stage_stations(inputs.stations(spark, data_dir)),
+                              os.path.join(out_dir, "stg_stations"))
+    weather = write_snapshot(mt.stage_weather(inputs.weather(spark, data_dir)),
+                             os.path.join(out_dir, "stg_weather"))
     readings.createOrReplaceTempView("stg_readings")
     stations.createOrReplaceTempView("stg_stations")
     weather.createOrReplaceTempView("stg_weather")
