@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import safe_ratio
-from panelcast.functions.times import iso_utc_string
+from panelcast.functions.times import iso_utc_string, utc_to_local
 
 N_SPLITS = 3
 VALIDATION_HOURS = 336
@@ -157,6 +157,22 @@ def backtest_baselines(assigned: DataFrame) -> DataFrame:
     return evaluate(baseline_predictions(validation), mase_scales(assigned))
 
 
+def error_by_target_hour(assigned: DataFrame) -> DataFrame:
+    """Validation error of both seasonal baselines by horizon and local hour of the target.
+
+    Pooled over folds: one row per (model, horizon_hours, target_local_hour) with rows, MAE,
+    RMSE and sMAPE.  It shows at which hours of the day forecasts fail.  A plain grouped
+    aggregate, combined map-side, so its output is at most models x horizons x 24 rows.
+    """
+    preds = baseline_predictions(assigned.where(F.col("role") == "validation"))
+    target_at = F.col("prediction_created_at") + _hours(F.col("horizon_hours"))
+    hour = F.hour(utc_to_local(target_at)).cast("int").alias("target_local_hour")
+    out = preds.groupBy("model", F.col("horizon_hours").cast("int").alias("horizon_hours"),
+                        hour).agg(*error_aggregates(F.col("actual"), F.col("predicted")))
+    return out.select("model", "horizon_hours", "target_local_hour",
+                      F.col("rows").cast("long").alias("rows"), "mae", "rmse", "smape")
+
+
 def station_naive_error(features_24: DataFrame) -> DataFrame:
     """Per station, metrics of the 24-hour persistence forecast over all origins."""
     a, p = F.col("target_no2_ug_m3"), F.col("baseline_24h")

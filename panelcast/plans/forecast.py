@@ -96,6 +96,12 @@ def backtest_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_naive_metrics(spark, data_dir)
 
 
+def forecast_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline error on the validation folds by horizon and local hour of the target."""
+    _, assigned = build_folds(build_features(spark, data_dir))
+    return bt.error_by_target_hour(assigned)
+
+
 def station_naive_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong 'same hour yesterday' is for each station, over all origins."""
     panel = pn.hourly_panel(inputs.readings(spark, data_dir), inputs.stations(spark, data_dir),

@@ -548,8 +548,19 @@ best AS (
 SELECT *, CAST(rank() OVER (PARTITION BY horizon_hours ORDER BY best_mae) AS INTEGER) AS rank
 FROM best""")
 
+FORECAST_ERROR_BY_HOUR_SQL = _with(FOLDS_CTE, """
+SELECT model, CAST(horizon_hours AS INTEGER) AS horizon_hours,
+       CAST(hour(timezone('Europe/Madrid', timezone('UTC',
+            prediction_created_at + to_hours(CAST(horizon_hours AS BIGINT))))) AS INTEGER)
+         AS target_local_hour,
+       count(*) AS rows, avg(abs(a - p)) AS mae, sqrt(avg((a - p) ^ 2)) AS rmse,
+       100 * avg(CASE WHEN abs(a) + abs(p) = 0 THEN 0 ELSE 2 * abs(a - p) / (abs(a) + abs(p)) END)
+         AS smape
+FROM preds GROUP BY 1, 2, 3""")
+
 REFERENCE_SQL.update({
     "rolling_origin_folds": ROLLING_ORIGIN_FOLDS_SQL,
+    "forecast_error_by_hour": FORECAST_ERROR_BY_HOUR_SQL,
     "fold_assignment": FOLD_ASSIGNMENT_SQL,
     "mase_scales": MASE_SCALES_SQL,
     "backtest_seasonal_naive": BACKTEST_SEASONAL_NAIVE_SQL,
