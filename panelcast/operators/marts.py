@@ -66,6 +66,28 @@ def station_hourly(staged_readings: DataFrame, staged_stations: DataFrame,
             .select(*STATION_HOURLY_COLUMNS))
 
 
+def station_type_hourly(fact: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """Per UTC hour and station type: stations reporting, NO2 mean, sample deviation,
+    extremes, and coverage as a percentage of the type's NO2 stations.
+
+    A grouped aggregate combined map-side (the fact table holds one row per station and
+    hour), joined to per-type station counts; a NULL type is a group of its own.
+    """
+    totals = staged_stations.groupBy(F.col("station_type").alias("_type")).agg(
+        F.count(F.lit(1)).alias("_stations"))
+    v = F.col("no2_ug_m3")
+    agg = fact.groupBy("observed_at", "station_type").agg(
+        F.count(F.lit(1)).alias("stations_reporting"), F.avg(v).alias("mean_no2_ug_m3"),
+        F.stddev_samp(v).alias("std_no2_ug_m3"), F.min(v).alias("min_no2_ug_m3"),
+        F.max(v).alias("max_no2_ug_m3"))
+    joined = agg.join(bounded_broadcast(totals),
+                      agg["station_type"].eqNullSafe(F.col("_type")), "left")
+    return joined.select(
+        "observed_at", "station_type", F.col("stations_reporting").cast("long"),
+        "mean_no2_ug_m3", "std_no2_ug_m3", "min_no2_ug_m3", "max_no2_ug_m3",
+        (F.lit(100.0) * F.col("stations_reporting") / F.col("_stations")).alias("coverage_pct"))
+
+
 def station_daily(fact: DataFrame) -> DataFrame:
     """Count, mean, minimum and maximum per station, name and UTC day (as a timestamp)."""
     day = F.date_trunc("day", F.col("observed_at")).alias("observed_date")

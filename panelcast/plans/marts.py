@@ -46,6 +46,13 @@ def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.fact_observations(stage_readings(spark, data_dir), stage_stations(spark, data_dir))
 
 
+def station_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly network summary per station type: reporting stations, NO2 spread, coverage."""
+    stations = stage_stations(spark, data_dir)
+    return mt.station_type_hourly(mt.fact_observations(stage_readings(spark, data_dir), stations),
+                                  stations)
+
+
 def station_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count, mean, minimum and maximum per station and UTC day."""
     return mt.station_daily(fact_observations(spark, data_dir))

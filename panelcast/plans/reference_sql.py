@@ -139,6 +139,18 @@ SELECT r.station_id, s.station_name, date_trunc('day', r.observed_at) AS observe
 FROM readings r JOIN stations s ON r.station_id = s.station_id AND s.measures_no2
 GROUP BY ALL""")
 
+STATION_HOURLY_ROLLUP_SQL = _with(BOTH_CTE, """
+, no2 AS (SELECT * FROM stations WHERE measures_no2),
+totals AS (SELECT station_type, count(*) AS n FROM no2 GROUP BY station_type),
+agg AS (
+  SELECT r.observed_at, s.station_type, count(*) AS stations_reporting,
+         avg(r.no2_ug_m3) AS mean_no2_ug_m3, stddev_samp(r.no2_ug_m3) AS std_no2_ug_m3,
+         min(r.no2_ug_m3) AS min_no2_ug_m3, max(r.no2_ug_m3) AS max_no2_ug_m3
+  FROM readings r JOIN no2 s ON r.station_id = s.station_id
+  GROUP BY r.observed_at, s.station_type)
+SELECT a.*, 100.0 * a.stations_reporting / t.n AS coverage_pct
+FROM agg a LEFT JOIN totals t ON a.station_type IS NOT DISTINCT FROM t.station_type""")
+
 CHECK_STATION_RELATIONSHIP_SQL = _with(BOTH_CTE, """
 SELECT station_id, count(*) AS readings, min(observed_at) AS first_observed_at,
        max(observed_at) AS last_observed_at
@@ -289,6 +301,7 @@ REFERENCE_SQL = {
     "stage_stations": STAGE_STATIONS_SQL,
     "fact_observations": FACT_OBSERVATIONS_SQL,
     "station_daily_mart": STATION_DAILY_MART_SQL,
+    "station_hourly_rollup": STATION_HOURLY_ROLLUP_SQL,
     "check_station_relationship": CHECK_STATION_RELATIONSHIP_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "hour_profile": HOUR_PROFILE_SQL,
