@@ -58,49 +58,45 @@ def window_classes(data: np.ndarray, length: int) -> np.ndarray:
     return np.column_stack([core_hash.view(np.int64), whole.view(np.int64), first, count])
 
 
+def _frames(rows: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """Join many small groups of columns into frames of a bounded size."""
+    held, size = [], 0
+    for columns in rows:
+        held.append(columns)
+        size += len(columns[0])
+        if size > _PIECE // 8:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
+
+
 def _classes(texts: DataFrame, length: int) -> DataFrame:
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["core", "whole", "first", "n"]
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            found, size = [], 0
             for key, text in zip(batch["key"], batch["text"]):
                 for at, data in _pieces(text, length):
-                    rows = pd.DataFrame(window_classes(data, length), columns=names)
-                    found.append(rows.assign(first=rows["first"] + at, key=key))
-                    size += len(rows)
-                if size > _PIECE // 8:
-                    yield pd.concat(found)
-                    found, size = [], 0
-            if found:
-                yield pd.concat(found)
+                    core, whole, first, count = window_classes(data, length).T
+                    yield core, whole, first + at, count, np.full(len(core), key)
 
-    return texts.mapInPandas(parse, "core long, whole long, first int, n int, key long")
+    return texts.mapInPandas(lambda batches: _frames(parse(batches), ["core", "whole", "first", "n", "key"]),
+                             "core long, whole long, first int, n int, key long")
 
 
 def _windows(open_classes: DataFrame, length: int) -> DataFrame:
     """(hash, key, first, known) of every window of the classes listed beside each text."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for key, text, classes in zip(batch["key"], batch["text"], batch["classes"]):
                 data = np.frombuffer(text.encode("utf-8"), np.uint8)
                 for c in classes:
-                    stretch = Hashes(data[c["first"]:c["first"] + c["n"] - 1 + length])
-                    at = np.arange(c["n"])
-                    yield pd.DataFrame({"hash": stretch.of(at, at + length).view(np.int64), "key": key,
-                                        "first": at + c["first"], "known": c["known"]})
-
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for rows in cut(batches):
-            held.append(rows)
-            size += len(rows)
-            if size > _PIECE // 8:
-                yield pd.concat(held)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held)
-
-    return open_classes.mapInPandas(joined, "hash long, key long, first int, known boolean")
+                    first, count = c["first"], c["n"]
+                    stretch, at = Hashes(data[first:first + count - 1 + length]), np.arange(count)
+                    yield (stretch.of(at, at + length).view(np.int64), np.full(count, key), at + first,
+                           np.full(count, c["known"]))
+
+    return open_classes.mapInPandas(lambda batches: _frames(cut(batches), ["hash", "key", "first", "known"]),
+                                    "hash long, key long, first int, known boolean")
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
