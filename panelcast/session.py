@@ -37,10 +37,11 @@ def build_session(app_name: str = "panelcast", master: str | None = None, cores:
         if master.startswith("local"):
             # Local mode runs every task inside the driver JVM.
             builder = builder.config("spark.driver.memory", "12g")
-    parts = shuffle_partitions or cores
+            shuffle_partitions = shuffle_partitions or cores
+    if shuffle_partitions:     # else the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        builder.config("spark.sql.shuffle.partitions", str(parts))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", UTC)
@@ -56,13 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint dir).
-    Only when neither is set, as in a local test session, a private folder is created
+    When neither is set, a cluster session fails; a local one gets a private folder, created
     and registered as the context's checkpoint dir, so later calls in the same session
     agree.  (``spark.checkpoint.dir`` itself is fixed once the context runs.)
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-ckpt-"))
         root = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():

@@ -1,8 +1,8 @@
 """Sinks: atomic snapshots, year partitions, key-based upsert, exports and JDBC.
 
 Snapshots are versioned.  A writer puts the data in a new version folder and, only after
-Spark has committed it, appends one row to the dataset's version log.  Readers take the
-newest logged version, so they see either the old or the new table, never a half-written
+Spark has committed it, adds the next numbered commit to the dataset's log.  Readers take
+the newest committed version, so they see either the old or the new table, never a half-written
 one; a failed run leaves the previous version current.  Nothing is deleted: old versions
 stay until an operator prunes them.
 """
@@ -10,33 +10,40 @@ stay until an operator prunes them.
 from __future__ import annotations
 
 import os
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.session import checkpoint_root
 
-_LOG = "_versions"
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
-                            T.StructField("written_at_ms", T.LongType())])
+_LOG = "_commits"
+_LOG_SCHEMA = T.StructType([T.StructField("number", T.LongType()),
+                            T.StructField("version", T.StringType())])
 
 
-def _new_version() -> str:
-    # Sortable by time first; the random suffix keeps concurrent writers apart.
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _newest_commit(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and version of the last commit, or (0, None) for a dataset never written.
+
+    Only a missing log means that.  Any other error is raised: taking an unreadable table
+    for an empty one would let the next upsert replace it with its batch.
+    """
+    try:
+        log = (spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True)
+               .parquet(os.path.join(path, _LOG)))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    row = log.agg(F.max(F.struct("number", "version")).alias("newest")).first()
+    return (row.newest.number, row.newest.version) if row.newest else (0, None)
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Newest committed version of a snapshot dataset, or None when it has none."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(path, _LOG))
-    except Exception:  # no log yet: the dataset was never written
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return row.v if row is not None else None
+    """Newest committed version of a snapshot dataset, or None when it was never written."""
+    return _newest_commit(spark, path)[1]
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -48,21 +55,24 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                   sort_within: list[str] | None = None) -> DataFrame:
+                   sort_within: list[str] | None = None, after: int | None = None) -> DataFrame:
     """Write ``df`` as a new version of the dataset at ``path``; return the written rows.
 
-    The version becomes visible only after the data commit succeeded.
+    The version becomes visible only after the data commit succeeded.  Commits are numbered,
+    so their order doesn't depend on clocks.  ``after`` is the commit that ``df`` builds on
+    (default: the newest one now); if another writer has committed since, this one fails.
     """
     spark = df.sparkSession
-    version = _new_version()
+    number = (_newest_commit(spark, path)[0] if after is None else after) + 1
+    version = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
     target = os.path.join(path, version)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    (spark.createDataFrame([(version, int(time.time() * 1000))], _LOG_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(os.path.join(path, _LOG)))
+    (spark.createDataFrame([(number, version)], _LOG_SCHEMA).coalesce(1)
+     .write.mode("errorifexists").parquet(os.path.join(path, _LOG, f"{number:09d}")))
     return spark.read.parquet(target)
 
 
@@ -97,11 +107,11 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
 def upsert_snapshot(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Merge ``batch`` into the keyed snapshot at ``path`` and commit a new version."""
     spark = batch.sparkSession
-    if latest_version(spark, path) is None:
-        merged = batch
-    else:
-        merged = upsert_by_key(read_snapshot(spark, path), batch, keys)
-    return write_snapshot(merged, path)
+    number, version = _newest_commit(spark, path)
+    merged = batch
+    if version is not None:
+        merged = upsert_by_key(spark.read.parquet(os.path.join(path, version)), batch, keys)
+    return write_snapshot(merged, path, after=number)
 
 
 def export_results(df: DataFrame, path: str, fmt: str) -> str:
