@@ -14,6 +14,8 @@ from panelcast.functions.text import strip
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A number as JSON writes it.
+JSON_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A plain integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -28,6 +30,12 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
+def parse_json_number(c: Column | str) -> Column:
+    """Text of a JSON number, exponents included, as a double; anything else is NULL."""
+    s = strip(_col(c))
+    return F.when(s.rlike(JSON_NUMBER_PATTERN), s.try_cast("double"))
+
+
 def parse_decimal_comma(c: Column | str) -> Column:
     """Like :func:`parse_decimal`, but a decimal comma is read as a point (coordinates)."""
     s = F.regexp_replace(strip(_col(c)), ",", ".")
@@ -76,17 +84,22 @@ def percent_half_even(part: Column, whole: Column, digits: int = 2) -> Column:
     return ratio_half_even(part.cast("long") * (100 * scale), whole) / F.lit(float(scale))
 
 
-def mean_half_even(c: Column | str, digits: int = 2, input_scale: int = 4) -> Column:
+def mean_half_even(c: Column | str, digits: int = 2) -> Column:
     """Aggregate: mean rounded half-even to ``digits`` places, ties decided exactly.
 
-    Values are summed as integers at ``input_scale`` decimals (exact for inputs with no
-    more decimals than that, such as readings given to one or two places).
+    Values with up to 10 decimals below 1e12 are summed as decimals.  If a group has any
+    other value, its mean is a double and rounded as such.
     """
-    v = _col(c)
-    total = F.sum(F.round(v * F.lit(float(10 ** input_scale))).cast("long"))
+    v = _col(c).cast("double")
+    exact = v.try_cast("decimal(22,10)")
+    exact = F.when(exact.cast("double") == v, exact)
     n = F.count(v)
-    q = ratio_half_even(total, n * F.lit(10 ** (input_scale - digits)))
-    return q / F.lit(float(10 ** digits))
+    total = F.sum(exact) * F.lit(10 ** digits).cast("decimal(3,0)")
+    whole = F.floor(total / n).cast("decimal(20,0)")
+    twice = (total - whole * n.cast("decimal(16,0)")) * 2
+    up = F.when(twice > n, 1).when(twice == n, F.pmod(whole, F.lit(2)).cast("int")).otherwise(0)
+    return F.when(F.count(exact) == n, (whole + up).cast("double") / F.lit(float(10 ** digits))) \
+        .otherwise(round_half_even(F.avg(v), digits))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

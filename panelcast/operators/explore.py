@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import mean_half_even, safe_ratio
 from panelcast.functions.times import day_name, utc_to_local
-from panelcast.operators.sizing import bounded_broadcast
 
 
 def with_local_time(readings: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def station_month_profile(readings: DataFrame, stations: DataFrame,
     dim = stations.select("station_id", "station_name")
     if names is not None:
         dim = dim.where(F.col("station_name").isin(names))
-    joined = with_local_time(readings).join(bounded_broadcast(dim), "station_id", "inner")
+    joined = with_local_time(readings).join(dim, "station_id", "inner")
     return (joined.groupBy(F.month("local_time").alias("month"), "station_name")
             .agg(F.avg("no2_ug_m3").alias("mean_no2"), F.count(F.lit(1)).alias("rows")))
 
@@ -73,7 +72,7 @@ def city_hourly_mean(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     means = (with_local_time(readings).groupBy(F.col("local_time").alias("local_hour"))
              .agg(mean_half_even("no2_ug_m3", 2).alias("no2_mean")))
     temps = temperature_by_local_hour(temperatures)
-    return means.join(bounded_broadcast(temps), "local_hour", "left").select(
+    return means.join(temps, "local_hour", "left").select(
         "local_hour", "no2_mean", "temp")
 
 
@@ -96,7 +95,7 @@ def station_means(readings: DataFrame) -> DataFrame:
 def station_geo_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Station mean NO2 with name, coordinates and altitude (NULL when not catalogued)."""
     dim = stations.select("station_id", "station_name", "latitude", "longitude", "altitude_m")
-    return (station_means(readings).join(bounded_broadcast(dim), "station_id", "left")
+    return (station_means(readings).join(dim, "station_id", "left")
             .select("station_id", "mean_no2", "rows", "station_name", "latitude", "longitude",
                     "altitude_m"))
 
@@ -232,8 +231,8 @@ def enrich_with_temperature(legacy: DataFrame, temperatures: DataFrame,
                           "longitude", "latitude")
     keyed = legacy.withColumn("t_date", F.to_date("time")).withColumn(
         "t_label", F.hour("time") + F.lit(1))
-    return (keyed.join(bounded_broadcast(temps), ["t_date", "t_label"], "left")
-            .join(bounded_broadcast(dim), "station_id", "left")
+    return (keyed.join(temps, ["t_date", "t_label"], "left")
+            .join(dim, "station_id", "left")
             .select("source_file", "line_number", "station_id", "time", "value", "temp",
                     "station_name", "station_type", "altitude_m", "longitude", "latitude"))
 
@@ -242,7 +241,7 @@ def impute_daily_mean(legacy: DataFrame) -> DataFrame:
     """Fill a missing value with that date's mean over all stations and repeats."""
     day = F.to_date("time")
     means = legacy.groupBy(day.alias("d")).agg(F.avg("value").alias("day_mean"))
-    joined = legacy.withColumn("d", day).join(bounded_broadcast(means), "d", "left")
+    joined = legacy.withColumn("d", day).join(means, "d", "left")
     return joined.select(
         "source_file", "line_number", "station_id", "time",
         F.coalesce("value", "day_mean").alias("value"),
@@ -252,7 +251,7 @@ def impute_daily_mean(legacy: DataFrame) -> DataFrame:
 def api_weather_join(api: DataFrame, weather: DataFrame) -> DataFrame:
     """Pollutant feed rows whose hour has weather, with temperature and wind speed."""
     w = weather.select(F.col("observed_at").alias("time"), "temperature_2m", "wind_speed_10m")
-    return (api.join(bounded_broadcast(w), "time", "inner")
+    return (api.join(w, "time", "inner")
             .select("time", "pm10", "pm2_5", "carbon_monoxide", "nitrogen_dioxide", "ozone",
                     "temperature_2m", "wind_speed_10m"))
 

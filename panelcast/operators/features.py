@@ -46,41 +46,40 @@ def seasonal_offset(h: int, period: int) -> int:
     return math.ceil(h / period) * period - h
 
 
-# Values enter the rolling sums as integers at this scale, so window sums are exact for
-# readings with up to four decimals; squares accumulate as decimal(38,0) and cannot overflow.
-ROLLING_SCALE = 10_000
+def _combined(parts: list[tuple], size: int) -> tuple:
+    """Mean and squared deviations of equal blocks of ``size`` values taken together.
+
+    Means are compared with the first one, so equal values deviate by exactly zero.
+    """
+    first = parts[0][0]
+    shifts = [mean - first for mean, _ in parts]
+    shift = sum(shifts[1:], shifts[0]) / len(parts)
+    between = sum(((s - shift) * (s - shift) for s in shifts[1:]), (shifts[0] - shift) * (shifts[0] - shift))
+    within = sum((squares for _, squares in parts[1:]), parts[0][1])
+    return first + shift, within + between * size
 
 
-def _prefix_sums(w: Window) -> list:
-    """Running count, sum and sum of squares of the scaled value up to each row.
+def with_rolling_statistics(panel: DataFrame, w: Window) -> DataFrame:
+    """Add mean and sample deviation of the n values before each row, NULL unless all exist.
 
-    Running frames cost O(1) per row; a window sum is then the difference of two
-    prefix values, instead of re-aggregating up to 168 rows for every row.
+    Each length is put together from shifted blocks of the one before: 3 single values, then
+    8 blocks of 3, then 7 of 24.  All steps share one sort of the station's rows.
     """
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scaled = F.round(F.col("no2_ug_m3") * F.lit(float(ROLLING_SCALE))).cast("long")
-    wide = scaled.cast("decimal(38,0)")
-    return [F.count("no2_ug_m3").over(run).alias("_c"),
-            F.coalesce(F.sum(scaled).over(run), F.lit(0)).alias("_s1"),
-            F.coalesce(F.sum(wide * wide).over(run), F.lit(0).cast("decimal(38,0)")).alias("_s2")]
-
-
-def _rolling_columns(w: Window) -> list:
-    """Mean and sample deviation of the n values before each row, NULL unless all exist."""
-    out = []
-    scale = float(ROLLING_SCALE)
+    size, mean, squares = 1, None, None
     for n in ROLLING:
-        def window_sum(c: str):
-            return F.lag(c, 1, 0).over(w) - F.lag(c, n + 1, 0).over(w)
-        count, s1, s2 = window_sum("_c"), window_sum("_s1"), window_sum("_s2")
-        complete = count == n
-        mean = s1.cast("double") / F.lit(n * scale)
-        # n * sum(x^2) - (sum x)^2 is an exact integer: the variance has no cancellation.
-        num = (s2 * F.lit(n) - s1.cast("decimal(38,0)") * s1.cast("decimal(38,0)")).cast("double")
-        var = num / F.lit(float(n * (n - 1)) * scale * scale)
-        out.append(F.when(complete, mean).alias(f"no2_roll_mean_{n}h"))
-        out.append(F.when(complete, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"no2_roll_std_{n}h"))
-    return out
+        shifts = range(0, n, size)
+        if size == 1:
+            parts = [(F.lag("no2_ug_m3", k + 1).over(w), F.lit(0.0)) for k in shifts]
+        else:
+            parts = [(F.lag(mean, k).over(w), F.lag(squares, k).over(w)) for k in shifts]
+        lagged = panel.select("*", F.array(*[F.struct(m.alias("m"), s.alias("s")) for m, s in parts]).alias("_parts"))
+        total, spread = _combined([(F.col("_parts")[i]["m"], F.col("_parts")[i]["s"])
+                                   for i in range(len(parts))], size)
+        mean, squares = f"no2_roll_mean_{n}h", f"_squares_{n}h"
+        panel = (lagged.withColumns({mean: total, squares: spread}).drop("_parts")
+                 .withColumn(f"no2_roll_std_{n}h", F.sqrt(F.col(squares) / (n - 1))))
+        size = n
+    return panel
 
 
 def feature_frame(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS,
@@ -101,7 +100,7 @@ def feature_frame(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS,
                                "altitude_m", "station_longitude", "station_latitude"]]
     cols += calendar_features(F.col("prediction_created_at"), zone)
     cols += [F.lag(v, k).over(w).alias(f"no2_lag_{k}h") for k in LAGS]
-    cols += _rolling_columns(w)
+    cols += [F.col(c) for c in MEAN_COLUMNS + STD_COLUMNS]
     per_h = []
     for h in horizons:
         fields = [F.lit(h).alias("horizon_hours")]
@@ -111,8 +110,7 @@ def feature_frame(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS,
             o = seasonal_offset(h, p)
             fields.append((v if o == 0 else F.lag(v, o).over(w)).alias(f"baseline_{p}h"))
         per_h.append(F.struct(*fields))
-    prefixed = usable.select("*", *_prefix_sums(w))
-    wide = prefixed.select(*cols, F.array(*per_h).alias("_h"))
+    wide = with_rolling_statistics(usable, w).select(*cols, F.array(*per_h).alias("_h"))
     long = wide.select(*[c for c in wide.columns if c != "_h"], F.inline("_h"))
     long = long.withColumn("target_at", F.col("prediction_created_at")
                            + F.make_dt_interval(hours=F.col("horizon_hours")))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.sizing import bounded_broadcast
 from panelcast.operators.weather import WEATHER_VARIABLES
 
 STAGE_READING_COLUMNS = ["station_id", "observed_at", "no2_ug_m3", "source_file", "source_year",
@@ -52,15 +51,15 @@ def fact_observations(staged_readings: DataFrame, staged_stations: DataFrame) ->
     Built without the weather join: weather is a left join on a unique hour, so it can
     neither add nor remove rows, and Spark would not prune the join by itself.
     """
-    dim = bounded_broadcast(_station_dimension(staged_stations))
+    dim = _station_dimension(staged_stations)
     return staged_readings.join(dim, "station_id", "inner").select(*FACT_COLUMNS)
 
 
 def station_hourly(staged_readings: DataFrame, staged_stations: DataFrame,
                    staged_weather: DataFrame) -> DataFrame:
     """Readings joined to their NO2 station (inner) and the same-hour weather (left)."""
-    dim = bounded_broadcast(_station_dimension(staged_stations))
-    weather = bounded_broadcast(staged_weather.select("observed_at", *WEATHER_VARIABLES))
+    dim = _station_dimension(staged_stations)
+    weather = staged_weather.select("observed_at", *WEATHER_VARIABLES)
     return (staged_readings.join(dim, "station_id", "inner")
             .join(weather, "observed_at", "left")
             .select(*STATION_HOURLY_COLUMNS))
@@ -80,7 +79,7 @@ def station_type_hourly(fact: DataFrame, staged_stations: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("stations_reporting"), F.avg(v).alias("mean_no2_ug_m3"),
         F.stddev_samp(v).alias("std_no2_ug_m3"), F.min(v).alias("min_no2_ug_m3"),
         F.max(v).alias("max_no2_ug_m3"))
-    joined = agg.join(bounded_broadcast(totals),
+    joined = agg.join(totals,
                       agg["station_type"].eqNullSafe(F.col("_type")), "left")
     return joined.select(
         "observed_at", "station_type", F.col("stations_reporting").cast("long"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.sizing import bounded_broadcast
 
 PANEL_COLUMNS = ["station_id", "prediction_created_at", "no2_ug_m3", "station_type",
                  "altitude_m", "station_longitude", "station_latitude"]
@@ -62,7 +61,7 @@ def attach_station_metadata(grid: DataFrame, stations: DataFrame) -> DataFrame:
     dim = stations.select("station_id", "station_type", "altitude_m",
                           F.col("longitude").alias("station_longitude"),
                           F.col("latitude").alias("station_latitude"))
-    return (grid.join(bounded_broadcast(dim), "station_id", "left")
+    return (grid.join(dim, "station_id", "left")
             .withColumn("station_type", F.coalesce("station_type", F.lit("unknown"))))
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import parse_decimal, parse_int
 from panelcast.functions.text import clean_flag, station_id_from_point
 from panelcast.functions.times import local_date, local_timestamp, local_to_utc
-from panelcast.operators.sizing import bounded_broadcast
 
 NO2_CODE = 8
 # Fixed load time used when a caller does not pass one, so reruns are reproducible.
@@ -34,21 +33,6 @@ def pollutant_lines(day_records: DataFrame, code: int = NO2_CODE) -> DataFrame:
     return day_records.where(parse_decimal("magnitud") == F.lit(float(code)))
 
 
-def day_calendar(days: DataFrame) -> DataFrame:
-    """For each distinct local (year, month, day): the date, its local midnight and the
-    24 UTC instants of its hour slots (NULL for impossible dates and spring-gap hours).
-
-    The time-zone arithmetic runs once per calendar day instead of once per cell; the
-    table is bounded by the days in the time span.
-    """
-    y, m, d = F.col("year"), F.col("month"), F.col("day")
-    instants = F.transform(F.sequence(F.lit(0), F.lit(23)),
-                           lambda h: local_to_utc(local_timestamp(y, m, d, h)))
-    midnight = local_timestamp(y, m, d, F.lit(0))
-    return days.select("year", "month", "day", F.to_date(midnight).alias("obs_date"),
-                       midnight.alias("local_midnight"), instants.alias("instants"))
-
-
 def _line_parts(lines: DataFrame) -> DataFrame:
     return lines.select(
         "*",
@@ -58,10 +42,22 @@ def _line_parts(lines: DataFrame) -> DataFrame:
 
 
 def _with_calendar(parts: DataFrame) -> DataFrame:
-    days = parts.select("year", "month", "day").where(
-        F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull()
-    ).distinct()
-    return parts.join(bounded_broadcast(day_calendar(days)), ["year", "month", "day"], "left")
+    """Add the local date and midnight, and the 24 UTC instants of the line's hour slots.
+
+    A day whose two midnights are 24 hours apart has no clock change: its instants follow by
+    addition.  On other days each hour converts alone (NULL in the spring gap).  Impossible
+    dates give NULL throughout.
+    """
+    y, m, d = F.col("year"), F.col("month"), F.col("day")
+    hours = F.sequence(F.lit(0), F.lit(23))
+    start = F.unix_timestamp(local_to_utc(F.col("local_midnight")))
+    end = F.unix_timestamp(local_to_utc(F.col("local_midnight") + F.expr("INTERVAL 1 DAY")))
+    instants = F.when(F.col("_end") - F.col("_start") == 24 * 3600, F.transform(
+        hours, lambda h: F.timestamp_seconds(F.col("_start") + h * 3600))).otherwise(
+        F.transform(hours, lambda h: local_to_utc(local_timestamp(y, m, d, h))))
+    return (parts.withColumn("local_midnight", local_timestamp(y, m, d, F.lit(0)))
+            .withColumns({"obs_date": F.to_date("local_midnight"), "_start": start, "_end": end})
+            .withColumn("instants", instants).drop("_start", "_end"))
 
 
 def _hour_slots() -> Column:

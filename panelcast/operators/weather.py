@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.numbers import parse_decimal
+from panelcast.functions.numbers import parse_json_number
 from panelcast.functions.times import utc_hour_from_iso
 from panelcast.operators.readings import DEFAULT_INGESTED_AT
 
@@ -76,13 +76,13 @@ def weather_elements(payloads: DataFrame) -> DataFrame:
                           *[hourly[v].alias(v) for v in WEATHER_VARIABLES])
     exploded = docs.select(
         "doc_id", "fetched_at",
-        F.coalesce(parse_decimal(F.col("doc.latitude")), F.col("request_latitude")).alias("latitude"),
-        F.coalesce(parse_decimal(F.col("doc.longitude")), F.col("request_longitude")).alias("longitude"),
+        F.coalesce(parse_json_number(F.col("doc.latitude")), F.col("request_latitude")).alias("latitude"),
+        F.coalesce(parse_json_number(F.col("doc.longitude")), F.col("request_longitude")).alias("longitude"),
         F.posexplode(zipped).alias("pos", "e"))
     return exploded.select(
         "doc_id", "fetched_at", "pos",
         utc_hour_from_iso(F.col("e.time")).alias("observed_at"),
-        *[parse_decimal(F.col("e")[v]).alias(v) for v in WEATHER_VARIABLES],
+        *[parse_json_number(F.col("e")[v]).alias(v) for v in WEATHER_VARIABLES],
         "latitude", "longitude",
     ).where(F.col("observed_at").isNotNull())
 

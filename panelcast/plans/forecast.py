@@ -39,10 +39,13 @@ def build_features(spark: SparkSession, data_dir: str, horizons=ft.HORIZONS,
 def build_folds(features: DataFrame, n_splits: int = bt.N_SPLITS,
                 validation_hours: int = bt.VALIDATION_HOURS,
                 min_training_hours: int = bt.MIN_TRAINING_HOURS,
-                max_training_hours: int = bt.MAX_TRAINING_HOURS) -> tuple[DataFrame, DataFrame]:
-    """Fold boundaries with counts, checked, and the fold assignment of feature rows."""
+                max_training_hours: int = bt.MAX_TRAINING_HOURS,
+                horizons: tuple[int, ...] = ft.HORIZONS) -> tuple[DataFrame, DataFrame]:
+    """Fold boundaries with counts, checked, and the fold assignment of feature rows.
+
+    Fails when any of ``horizons`` has too few origins for the folds, or none at all.
+    """
     bounds = cut_lineage(bt.fold_boundaries(features, n_splits, validation_hours))
-    horizons = [r.horizon_hours for r in features.select("horizon_hours").distinct().collect()]
     counts = {r.horizon_hours: r for r in bounds.collect()}
     missing = [h for h in horizons if h not in counts]
     if missing:

@@ -76,10 +76,10 @@ def materialize_layers(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     hourly = write_snapshot(mt.station_hourly(readings, stations, weather),
                             os.path.join(out_dir, "station_hourly"))
     fact = write_snapshot(mt.fact_observations(readings, stations),
-                          os.path.join(out_dir, "fct_no2_observations"))
-    daily = write_snapshot(mt.station_daily(fact), os.path.join(out_dir, "mart_station_daily"))
-    for name, df in (("station_hourly", hourly), ("fct_no2_observations", fact),
-                     ("mart_station_daily", daily)):
+                          os.path.join(out_dir, "fact_observations"))
+    daily = write_snapshot(mt.station_daily(fact), os.path.join(out_dir, "station_daily"))
+    for name, df in (("station_hourly", hourly), ("fact_observations", fact),
+                     ("station_daily", daily)):
         df.createOrReplaceTempView(name)
     return {"stg_readings": readings, "stg_stations": stations, "stg_weather": weather,
             "station_hourly": hourly, "fact": fact, "station_daily": daily}
