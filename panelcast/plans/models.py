@@ -9,12 +9,13 @@ newest version, both written as versioned snapshots (see :mod:`panelcast.sources
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from panelcast.sources import writers
 
 DEFAULT_VERSION = "gbt-v1"
 DEFAULT_GENERATED_AT = datetime(2025, 1, 6, 0, 0, tzinfo=timezone.utc)
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 PREDICTION_COLUMNS = ["station_id", "prediction_created_at", "horizon_hours", "target_at",
                       "target_no2_ug_m3", "baseline_24h", "baseline_168h", "predicted_no2_ug_m3",
@@ -61,25 +62,32 @@ def _validation_rows(assigned: DataFrame, fold: int) -> DataFrame:
     return assigned.where((F.col("fold") == fold) & (F.col("role") == "validation"))
 
 
-def fold_backtest(features: DataFrame, n_estimators: int = md.GBT_PARAMS["maxIter"],
-                  model_version: str = DEFAULT_VERSION):
-    """Fit one model per fold on its training rows only, score its validation rows, and
-    refit a final model on all rows.
+def new_version() -> str:
+    """A model version of its own for every training run, sortable by time."""
+    return f"gbt-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
 
-    Returns (final model, scored validation rows of all folds, fold summary, assignment).
+
+def fold_backtest(features: DataFrame, horizons: tuple[int, ...],
+                  n_estimators: int = md.GBT_PARAMS["maxIter"],
+                  model_version: str = DEFAULT_VERSION, **fold_settings):
+    """Per horizon, fit one model per fold on its training rows only, score its validation
+    rows, and refit a final model on all rows.
+
+    Returns (final model by horizon, scored validation rows of all folds, fold summary,
+    assignment).  ``fold_settings`` go to :func:`panelcast.plans.forecast.build_folds`.
     """
-    folds, assigned = fc.build_folds(features)
-    fold_ids = sorted(r.fold for r in folds.select("fold").distinct().collect())
-    train_sets = [cut_lineage(_train_rows(assigned, f)) for f in fold_ids]
-    tasks = [lambda t=t: md.fit_forecaster(t, n_estimators) for t in train_sets]
-    tasks.append(lambda: md.fit_forecaster(features, n_estimators))
+    folds, assigned = fc.build_folds(features, horizons=horizons, **fold_settings)
+    assigned = cut_lineage(assigned)
+    parts = [(h, f) for h in horizons for f in sorted({r.fold for r in folds.select("fold").collect()})]
+    at = F.col("horizon_hours")
+    tasks = [lambda h=h, f=f: md.fit_forecaster(_train_rows(assigned, f).where(at == h), n_estimators)
+             for h, f in parts]
+    tasks += [lambda h=h: md.fit_forecaster(features.where(at == h), n_estimators) for h in horizons]
     fitted = _parallel(tasks)
-    scored = None
-    for f, model in zip(fold_ids, fitted[:-1]):
-        s = md.score(model, _validation_rows(assigned, f))
-        scored = s if scored is None else scored.unionByName(s)
+    scored = reduce(DataFrame.unionByName, [
+        md.score(model, _validation_rows(assigned, f).where(at == h)) for (h, f), model in zip(parts, fitted)])
     scored = cut_lineage(scored.withColumn("model_version", F.lit(model_version)))
-    return fitted[-1], scored, folds, assigned
+    return dict(zip(horizons, fitted[len(parts):])), scored, folds, assigned
 
 
 def backtest_gbt(spark: SparkSession, data_dir: str, horizon: int = 24,
@@ -90,9 +98,9 @@ def backtest_gbt(spark: SparkSession, data_dir: str, horizon: int = 24,
     The final model, refitted on all rows, is saved under ``models_dir``.
     """
     features = fc.build_features(spark, data_dir, (horizon,))
-    final, scored, folds, _ = fold_backtest(features, n_estimators, model_version)
+    final, scored, folds, _ = fold_backtest(features, (horizon,), n_estimators, model_version)
     models_dir = models_dir or new_work_dir(spark, "models")
-    final.write().overwrite().save(os.path.join(models_dir, f"h{horizon}", model_version))
+    final[horizon].save(os.path.join(models_dir, f"h{horizon}", model_version))
     last = folds.agg(F.max("fold")).first()[0]
     return scored.where(F.col("fold") == last).select(*PREDICTION_COLUMNS)
 
@@ -110,81 +118,84 @@ def _registry_row(features: DataFrame, version: str, horizon: int, path: str) ->
         F.current_timestamp().alias("registered_at"))
 
 
+def _register(spark: SparkSession, models_dir: str, features: DataFrame,
+              models: dict[int, PipelineModel], version: str) -> None:
+    """Save the models of one run and add them to the registry; earlier versions stay."""
+    rows = []
+    for h, model in models.items():
+        path = os.path.join(models_dir, f"h{h}", version)
+        model.save(path)     # fails if the version exists
+        rows.append(_registry_row(features.where(F.col("horizon_hours") == h), version, h, path))
+    registry = os.path.join(models_dir, "registry")
+    writers.upsert_snapshot(reduce(DataFrame.unionByName, rows), registry, ["model_version", "horizon_hours"])
+
+
+def _point_to(spark: SparkSession, models_dir: str, version: str) -> None:
+    writers.write_snapshot(spark.createDataFrame([(version,)], "model_version string"),
+                           os.path.join(models_dir, "latest"))
+
+
 def train_forecasters(spark: SparkSession, data_dir: str, horizons=ft.HORIZONS,
                       n_estimators: int = md.GBT_PARAMS["maxIter"], models_dir: str | None = None,
-                      version: str = DEFAULT_VERSION) -> DataFrame:
+                      version: str | None = None, **fold_settings) -> DataFrame:
     """Backtest and fit one forecaster per horizon; write models, registry, metrics and
     last-fold predictions, and move the latest-version pointer last.  Returns metrics of
-    the boosted model and both baselines."""
-    models_dir = models_dir or new_work_dir(spark, "models")
-    metrics_all, preds_all, registry = None, None, None
+    the boosted model and both baselines.
 
-    def one(h: int):
-        features = fc.build_features(spark, data_dir, (h,))
-        final, scored, folds, assigned = fold_backtest(features, n_estimators, version)
-        path = os.path.join(models_dir, f"h{h}", version)
-        final.write().overwrite().save(path)
-        scales = bt.mase_scales(assigned)
-        metrics = bt.evaluate(md.model_predictions(scored, "gbt"), scales).unionByName(
-            bt.backtest_baselines(assigned))
-        last = folds.agg(F.max("fold")).first()[0]
-        preds = scored.where(F.col("fold") == last).select(*PREDICTION_COLUMNS)
-        return metrics, preds, _registry_row(features, version, h, path)
-
-    # Horizons are independent as well: all their fits share the cluster at once.
-    for m, p, r in _parallel([lambda h=h: one(h) for h in horizons]):
-        metrics_all = m if metrics_all is None else metrics_all.unionByName(m)
-        preds_all = p if preds_all is None else preds_all.unionByName(p)
-        registry = r if registry is None else registry.unionByName(r)
-    metrics_all = writers.write_snapshot(metrics_all, os.path.join(models_dir, "metrics"))
-    writers.write_snapshot(preds_all, os.path.join(models_dir, "predictions"))
-    writers.write_snapshot(registry, os.path.join(models_dir, "registry"))
+    Every run gets a version of its own unless ``version`` names a new one.
+    ``fold_settings`` are the numbers of splits and of validation and training hours.
+    """
+    models_dir, version = models_dir or new_work_dir(spark, "models"), version or new_version()
+    horizons = tuple(horizons)
+    features = fc.build_features(spark, data_dir, horizons)
+    final, scored, folds, assigned = fold_backtest(features, horizons, n_estimators, version, **fold_settings)
+    metrics = bt.evaluate(md.model_predictions(scored, "gbt"), bt.mase_scales(assigned)).unionByName(
+        bt.backtest_baselines(assigned))
+    last = folds.agg(F.max("fold")).first()[0]
+    _register(spark, models_dir, features, final, version)
+    metrics = writers.write_snapshot(metrics, os.path.join(models_dir, "metrics"))
+    writers.write_snapshot(scored.where(F.col("fold") == last).select(*PREDICTION_COLUMNS),
+                           os.path.join(models_dir, "predictions"))
     # The pointer moves last: readers never see a version whose files are incomplete.
-    writers.write_snapshot(spark.createDataFrame([(version,)], "model_version string"),
-                           os.path.join(models_dir, "latest"))
-    return metrics_all
+    _point_to(spark, models_dir, version)
+    return metrics
 
 
-def latest_models(spark: SparkSession, models_dir: str) -> tuple[dict[int, PipelineModel], str]:
-    """The newest registered model of every horizon."""
-    version = writers.read_snapshot(spark, os.path.join(models_dir, "latest")).first()[0]
-    reg = writers.read_snapshot(spark, os.path.join(models_dir, "registry")).where(
-        F.col("model_version") == version)
-    # One registry row per horizon.
-    return {r.horizon_hours: PipelineModel.load(r.model_path) for r in reg.collect()}, version
+def load_models(spark: SparkSession, models_dir: str,
+                version: str | None = None) -> tuple[dict[int, PipelineModel], str]:
+    """The registered models of every horizon, of ``version`` or the newest run."""
+    version = version or writers.read_snapshot(spark, os.path.join(models_dir, "latest")).first()[0]
+    registry = writers.read_snapshot(spark, os.path.join(models_dir, "registry"))
+    rows = registry.where(F.col("model_version") == version).collect()   # one per horizon
+    if not rows:
+        raise ValueError(f"no registered models of version {version}")
+    return {r.horizon_hours: PipelineModel.load(r.model_path) for r in rows}, version
 
 
 def fit_final_models(spark: SparkSession, data_dir: str, models_dir: str, horizons=ft.HORIZONS,
-                     n_estimators: int = md.GBT_PARAMS["maxIter"],
-                     version: str = DEFAULT_VERSION) -> None:
+                     n_estimators: int = md.GBT_PARAMS["maxIter"], version: str | None = None) -> None:
     """Fit and register one model per horizon on all feature rows (no backtest)."""
-    feats = {h: fc.build_features(spark, data_dir, (h,)) for h in horizons}
-    fitted = _parallel([lambda f=f: md.fit_forecaster(f, n_estimators) for f in feats.values()])
-    registry = None
-    for (h, f), model in zip(feats.items(), fitted):
-        path = os.path.join(models_dir, f"h{h}", version)
-        model.write().overwrite().save(path)
-        r = _registry_row(f, version, h, path)
-        registry = r if registry is None else registry.unionByName(r)
-    writers.write_snapshot(registry, os.path.join(models_dir, "registry"))
-    writers.write_snapshot(spark.createDataFrame([(version,)], "model_version string"),
-                           os.path.join(models_dir, "latest"))
+    features, version = fc.build_features(spark, data_dir, tuple(horizons)), version or new_version()
+    fitted = _parallel([lambda h=h: md.fit_forecaster(features.where(F.col("horizon_hours") == h), n_estimators)
+                        for h in horizons])
+    _register(spark, models_dir, features, dict(zip(horizons, fitted)), version)
+    _point_to(spark, models_dir, version)
 
 
 def predict_latest(spark: SparkSession, data_dir: str, models_dir: str | None = None,
                    max_staleness_hours: int = 336,
                    generated_at: datetime = DEFAULT_GENERATED_AT,
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, version: str | None = None) -> DataFrame:
     """Score each fresh station's latest complete feature row for every horizon.
 
-    Uses the newest registered models under ``models_dir``; when none is given, final
-    models are fitted and registered first.  Forecasts are written as Parquet and CSV,
+    Uses the registered models of ``version`` (default: the newest) under ``models_dir``;
+    when no folder is given, final models are fitted and registered first.  Forecasts are written as Parquet and CSV,
     ordered by horizon then station.
     """
     if models_dir is None:
         models_dir = new_work_dir(spark, "models")
         fit_final_models(spark, data_dir, models_dir)
-    models, version = latest_models(spark, models_dir)
+    models, version = load_models(spark, models_dir, version)
     feats = fc.build_features(spark, data_dir, tuple(sorted(models)), include_target=False)
     fresh = bt.latest_fresh_origins(feats, max_staleness_hours).select(
         "horizon_hours", "station_id", "prediction_created_at")
@@ -206,15 +217,15 @@ def predict_latest(spark: SparkSession, data_dir: str, models_dir: str | None =
 def encode_features(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
     """Model vectors of the last fold: encoding fitted on its training rows only.
 
-    The vector is returned as an array of doubles next to the row keys and role.
+    Vectors are sparse: a row has a handful of non-zero slots however many stations there are.
     """
     features = fc.build_features(spark, data_dir, (horizon,))
-    folds, assigned = fc.build_folds(features)
+    folds, assigned = fc.build_folds(features, horizons=(horizon,))
     last = folds.agg(F.max("fold")).first()[0]
     rows = assigned.where(F.col("fold") == last)
     encoded = md.encode_features(rows.where(F.col("role") == "train"), rows)
     return encoded.select("station_id", "prediction_created_at", "horizon_hours", "fold", "role",
-                          vector_to_array("features").alias("features"))
+                          "features")
 
 
 def forecast_trace(spark: SparkSession, data_dir: str, station_id: str | None = None,
@@ -238,7 +249,7 @@ def report_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or new_work_dir(spark, "report")
     baseline_metrics = fc.seasonal_naive_metrics(spark, data_dir)
     features = fc.build_features(spark, data_dir, (24,))
-    _, scored, folds, assigned = fold_backtest(features, n_estimators)
+    _, scored, folds, assigned = fold_backtest(features, (24,), n_estimators)
     gbt_metrics = bt.evaluate(md.model_predictions(scored, "gbt"), bt.mase_scales(assigned))
     metrics = cut_lineage(baseline_metrics.unionByName(gbt_metrics))
     summary = cut_lineage(rp.model_summary(metrics))
@@ -257,9 +268,10 @@ def report_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def export_backtest_results(spark: SparkSession, data_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
-    """Write metrics (CSV), model summary (CSV) and dataset summary (JSON); read the
-    metrics back with declared types."""
+                            out_dir: str | None = None,
+                            predictions: DataFrame | None = None) -> DataFrame:
+    """Write metrics (CSV), model summary (CSV), dataset summary (JSON) and, when given,
+    ``predictions`` (Parquet); read the metrics back with declared types."""
     out_dir = out_dir or new_work_dir(spark, "export")
     metrics = fc.seasonal_naive_metrics(spark, data_dir)
     summary = rp.model_summary(metrics)
@@ -269,6 +281,8 @@ def export_backtest_results(spark: SparkSession, data_dir: str,
     metrics_path = writers.export_results(metrics, os.path.join(out_dir, "metrics_csv"), "csv")
     writers.export_results(summary, os.path.join(out_dir, "model_summary_csv"), "csv")
     writers.export_results(ds, os.path.join(out_dir, "dataset_summary_json"), "json")
+    if predictions is not None:
+        writers.export_results(predictions, os.path.join(out_dir, "predictions_parquet"), "parquet")
     return writers.read_csv_with_schema(spark, metrics_path, METRICS_SCHEMA)
 
 
