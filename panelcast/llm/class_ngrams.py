@@ -78,9 +78,9 @@ def word_bigrams(texts: DataFrame, rank: dict[bytes, int], words: int) -> np.nda
         yield pd.DataFrame({"pair": pairs, "n": counts[pairs]})
 
     pairs = (texts.select("text").mapInPandas(partial, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     table = np.zeros(size * size)
-    table[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return table.reshape(size, size)
 
 
@@ -150,9 +150,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ends = texts.count()
     words, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = words + ends, vocabulary + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    rank = {bytes(w): i for i, w in enumerate(top["word"])}
-    count = top["n"].to_numpy(np.float64)
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    rank = {w: i for i, w in enumerate(top["word"].to_pylist())}
+    count = top["n"].to_numpy().astype(np.float64)
     clustered = min(CLUSTERED_WORDS, len(rank))
 
     bigrams = word_bigrams(texts, rank, clustered)
