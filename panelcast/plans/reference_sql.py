@@ -800,3 +800,86 @@ REFERENCE_SQL.update({
     "dataset_summary": DATASET_SUMMARY_SQL,
     "check_freshness": CHECK_FRESHNESS_SQL,
 })
+
+
+# Monitoring --------------------------------------------------------------------------
+
+ANNUAL_LIMIT_REPORT_SQL = _with(READINGS_CTE, """
+, years AS (
+  SELECT station_id, year(local_time)::INTEGER AS year, count(*) AS valid_hours, avg(no2_ug_m3) AS mean_no2,
+         max(no2_ug_m3) AS max_no2, count(*) FILTER (no2_ug_m3 > 200) AS hours_over
+  FROM local_readings WHERE station_id IS NOT NULL GROUP BY 1, 2),
+covered AS (
+  SELECT *, 100.0 * valid_hours / (24 * (make_date(year + 1, 1, 1) - make_date(year, 1, 1))) AS coverage_percent
+  FROM years)
+SELECT station_id, year, valid_hours, coverage_percent, mean_no2, max_no2, hours_over,
+       CASE WHEN hours_over > 18 THEN 'exceeded' WHEN coverage_percent < 90 THEN 'incomplete'
+            WHEN round(mean_no2, 9) > 40 THEN 'exceeded' ELSE 'met' END AS status
+FROM covered""")
+DAILY_MEANS_CTE = READINGS_CTE + """,
+daily AS (
+  SELECT station_id, CAST(local_time AS DATE) AS d, avg(no2_ug_m3) AS value
+  FROM local_readings WHERE station_id IS NOT NULL GROUP BY 1, 2)"""
+EVENT_DAY_IMPACT_SQL = _with(DAILY_MEANS_CTE, """
+, marked AS (
+  SELECT *, strftime(d, '%m-%d') IN ('01-01', '01-06', '05-01', '08-15', '10-12', '11-01', '12-06', '12-08',
+                                     '12-25') AS event FROM daily),
+compared AS (
+  SELECT e.station_id, e.d AS event_date, e.value AS event_mean, count(n.d) AS normal_days, avg(n.value) AS normal_mean
+  FROM marked e LEFT JOIN marked n ON n.station_id = e.station_id AND NOT n.event
+       AND abs(n.d - e.d) <= 28 AND (n.d - e.d) % 7 = 0
+  WHERE e.event GROUP BY 1, 2, 3)
+SELECT *, event_mean - normal_mean AS difference,
+       CASE WHEN normal_mean <> 0 THEN 100 * (event_mean - normal_mean) / normal_mean END AS percent
+FROM compared""")
+SEASONAL_DECOMPOSITION_SQL = _with(DAILY_MEANS_CTE, """
+, trended AS (
+  SELECT a.station_id, a.d, a.value, CASE WHEN count(*) = 7 THEN avg(b.value) END AS trend
+  FROM daily a JOIN daily b ON a.station_id = b.station_id AND abs(a.d - b.d) <= 3 GROUP BY 1, 2, 3),
+weekdays AS (
+  SELECT station_id, dayofweek(d) AS wd, avg(value - trend) AS w FROM trended WHERE trend IS NOT NULL GROUP BY 1, 2),
+centers AS (SELECT station_id, avg(w) AS center FROM weekdays GROUP BY 1 HAVING count(*) = 7)
+SELECT t.station_id, t.d AS obs_date, t.value, t.trend, w.w - c.center AS seasonal,
+       t.value - t.trend - (w.w - c.center) AS residual
+FROM trended t LEFT JOIN weekdays w ON w.station_id = t.station_id AND w.wd = dayofweek(t.d)
+LEFT JOIN centers c ON c.station_id = t.station_id""")
+SENSOR_OUTAGES_SQL = _with(READINGS_CTE, """
+, rejected AS MATERIALIZED (
+  SELECT DISTINCT station_id, observed_at FROM cells
+  WHERE NOT coalesce(flag = 'V' AND value >= 0, false) AND observed_at IS NOT NULL),
+gaps AS MATERIALIZED (
+  SELECT station_id, observed_at AS t, lead(observed_at) OVER w AS next_t, no2_ug_m3 AS v, lead(no2_ug_m3) OVER w AS next_v
+  FROM readings WHERE station_id IS NOT NULL WINDOW w AS (PARTITION BY station_id ORDER BY observed_at)
+  QUALIFY next_t > t + INTERVAL 1 HOUR),
+hours AS (
+  SELECT *, unnest(generate_series(t + INTERVAL 1 HOUR, next_t - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h FROM gaps),
+outages AS (
+  SELECT g.station_id, min(h) AS started_at, max(h) AS ended_at, count(*) AS hours, v, next_v,
+         count(r.observed_at) AS rejected_hours
+  FROM hours g LEFT JOIN rejected r ON r.station_id = g.station_id AND r.observed_at = g.h
+  GROUP BY g.station_id, t, v, next_v)
+SELECT station_id, started_at, ended_at, hours, v AS value_before, next_v AS value_after, rejected_hours,
+       CASE WHEN rejected_hours = hours THEN 'rejected' WHEN rejected_hours = 0 THEN 'missing' ELSE 'mixed' END AS cause
+FROM outages""")
+READING_REVISIONS_SQL = _with(CELLS_CTE, f"""
+, points AS (SELECT DISTINCT source_file, line_number, {_strip('punto_muestreo')} AS punto_muestreo FROM aq_day_records),
+ends AS (
+  SELECT p.punto_muestreo, c.obs_date, c.hour, count(*) AS deliveries,
+         first(struct_pack(v := c.value, f := c.flag) ORDER BY c.source_file, c.line_number) AS a,
+         last(struct_pack(v := c.value, f := c.flag) ORDER BY c.source_file, c.line_number) AS b,
+         max(c.source_file) AS last_source_file
+  FROM cells c JOIN points p USING (source_file, line_number)
+  WHERE p.punto_muestreo IS NOT NULL AND c.obs_date IS NOT NULL GROUP BY 1, 2, 3),
+judged AS (
+  SELECT *, coalesce(a.f = 'V' AND a.v >= 0, false) AS was, coalesce(b.f = 'V' AND b.v >= 0, false) AS is_now FROM ends)
+SELECT punto_muestreo, obs_date, hour, deliveries, a.v, a.f, b.v, b.f, last_source_file, b.v - a.v AS difference,
+       CASE WHEN is_now AND NOT was THEN 'gained' WHEN was AND NOT is_now THEN 'lost' ELSE 'none' END
+FROM judged WHERE a.v IS DISTINCT FROM b.v OR a.f IS DISTINCT FROM b.f""")
+
+REFERENCE_SQL.update({
+    "annual_limit_report": ANNUAL_LIMIT_REPORT_SQL,
+    "event_day_impact": EVENT_DAY_IMPACT_SQL,
+    "seasonal_decomposition": SEASONAL_DECOMPOSITION_SQL,
+    "sensor_outages": SENSOR_OUTAGES_SQL,
+    "reading_revisions": READING_REVISIONS_SQL,
+})
