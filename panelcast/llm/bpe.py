@@ -29,6 +29,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # white space.
 PRE_TOKENS = r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _REMEMBERED = 1 << 18
+_LONG = 64   # longer pre-tokens are encoded anew each time, which bounds the memory
 _CHUNK = 1 << 16
 _START = -1   # stands before the first token; anything may follow it
 
@@ -44,13 +45,15 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Memo(dict):
-    """Remembers results of ``make``; starts over when full."""
+    """Remembers results of ``make``, but for long texts; starts over when full."""
 
     def __init__(self, make) -> None:
         super().__init__()
         self.make = make
 
     def __missing__(self, key):
+        if isinstance(key, str) and len(key) > _LONG:
+            return self.make(key)
         if len(self) >= _REMEMBERED:
             self.clear()
         value = self[key] = self.make(key)
