@@ -32,9 +32,3 @@ def marker_to_bool(c: Column | str, marker: str = "X") -> Column:
 def station_id_from_point(c: Column | str) -> Column:
     """Station id of a sampling-point label: the text before the first ``_``, untrimmed."""
     return F.substring_index(F.col(c) if isinstance(c, str) else c, "_", 1)
-
-
-def null_if_blank(c: Column | str) -> Column:
-    """Trimmed text, or NULL when nothing is left."""
-    s = strip(c)
-    return F.when(F.length(s) > 0, s)

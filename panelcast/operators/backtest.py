@@ -33,8 +33,8 @@ def fold_boundaries(features: DataFrame, n_splits: int = N_SPLITS,
     """Validation blocks cut from the last distinct origins of each horizon.
 
     Returns horizon_hours, fold, validation_start, validation_end (exclusive) and the
-    number of distinct origins N.  Only the newest ``n_splits * validation_hours``
-    origins per horizon are ranked (a group limit before the shuffle).
+    number of distinct origins N.  One task ranks a horizon's distinct origins; hours in
+    the span bound them, not the number of readings.
     """
     block = n_splits * validation_hours
     times = features.select("horizon_hours", "prediction_created_at").distinct()

@@ -24,9 +24,6 @@ DEFAULT_INGESTED_AT = datetime(2025, 1, 6, 0, 0, tzinfo=timezone.utc)
 READING_COLUMNS = ["station_id", "observed_at", "no2_ug_m3", "validity", "source_file",
                    "source_year", "ingested_at"]
 
-# Input order of landed lines: file name, then line within the file.
-INPUT_ORDER = ["source_file", "line_number"]
-
 
 def pollutant_lines(day_records: DataFrame, code: int = NO2_CODE) -> DataFrame:
     """Lines whose trimmed ``magnitud`` is numerically ``code`` ('8', '08', '8.0')."""
