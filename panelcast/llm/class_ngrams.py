@@ -2,19 +2,19 @@
 
 Words are counted over all training documents.  The most frequent ones are dealt into
 classes by exchange clustering: each word in turn moves to the class that makes the class
-bigrams most likely, until few words move.  All other words share one class and the end of
-a text has its own.  A text's probability is the product of smoothed class transitions and
-of each word's probability within its class.
+bigrams most likely, until few words move.  Every other word then joins the class that suits
+the classes beside it best.  Unseen words and the end of a text have classes of their own.
+A text's probability is the product of smoothed class transitions and of each word's
+probability within its class.
 
-Frequent words' counts travel to the executors as one table of bounded size.  Rarer words
-meet their counts in a join, so the vocabulary may grow without limit.
+Frequent words' counts and classes travel to the executors as one table of bounded size.
+Rarer words meet theirs in a join, so the vocabulary may grow without limit.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -34,13 +34,9 @@ PASSES = 8
 # Weight, in transitions, of the overall class shares when a class's own counts are few.
 SMOOTHING = 20.0
 _COUNTER_WORDS = 500_000
-
-
-@dataclass(frozen=True)
-class Frequent:
-    """Frequent words by rank; classes CLASSES and CLASSES + 1 are other words and text ends."""
-    rank: dict[bytes, int]
-    count: np.ndarray
+# Class numbers: in the core model OTHER holds all words outside the core, later unseen ones.
+OTHER, END, ALL_CLASSES = CLASSES, CLASSES + 1, CLASSES + 2
+_GAP = 255   # in a path, a word whose class is still to be looked up
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -58,32 +54,37 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(partial, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_bigrams(texts: DataFrame, rank: dict[bytes, int], words: int) -> np.ndarray:
-    """Counts of neighbouring words among the ``words`` most frequent ones.
-
-    Row and column ``words`` stand for every other word, the last for the end of a text,
-    which also comes before its first word.
-    """
-    clustered = texts.sparkSession.sparkContext.broadcast({w: i for w, i in rank.items() if i < words})
-    size = words + 2
-
+def _neighbours(rows: DataFrame, size: int, ids_of: Callable[[object], np.ndarray]) -> np.ndarray:
+    """``size`` x ``size`` counts of neighbouring ids, where ``ids_of`` maps the only column."""
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(size * size, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                ids = [size - 1, *map(clustered.value.get, lower_words(text), repeat(words)), size - 1]
-                ids = np.array(ids)
+            for value in batch.iloc[:, 0]:
+                ids = ids_of(value)
                 np.add.at(counts, ids[:-1] * size + ids[1:], 1)
         pairs = np.flatnonzero(counts)
         yield pd.DataFrame({"pair": pairs, "n": counts[pairs]})
 
-    pairs = (texts.select("text").mapInPandas(partial, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    pairs = rows.mapInPandas(partial, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size)
     table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return table.reshape(size, size)
 
 
+def word_bigrams(texts: DataFrame, rank: dict[bytes, int]) -> np.ndarray:
+    """Counts of neighbouring words among the ranked ones.
+
+    The row and column after theirs stand for every other word, the last for the end of a
+    text, which also comes before its first word.
+    """
+    ranked, words = texts.sparkSession.sparkContext.broadcast(rank), len(rank)
+
+    def ids(text: str | None) -> np.ndarray:
+        return np.array([words + 1, *map(ranked.value.get, lower_words(text), repeat(words)), words + 1])
+
+    return _neighbours(texts.select("text"), words + 2, ids)
+
+
 def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
@@ -129,14 +130,52 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, passes: int =
     return member
 
 
-def transition_logs(bigrams: np.ndarray, member: np.ndarray) -> np.ndarray:
+def transition_logs(table: np.ndarray) -> np.ndarray:
     """log10 probability of each class after each class, smoothed by the overall shares."""
-    deal = np.eye(member.max() + 1)[member]
-    table = deal.T @ bigrams @ deal
     share = (table.sum(axis=0) + 1) / (table.sum() + len(table))
     return np.log10((table + SMOOTHING * share) / (table.sum(axis=1, keepdims=True) + SMOOTHING))
 
 
+def class_other_words(texts: DataFrame, core: dict[bytes, int], table: np.ndarray) -> DataFrame:
+    """(word, n, class) of every word of ``texts`` outside ``core``, which maps words to classes.
+
+    ``table`` has the class bigrams of the core model.  A word gets the class that makes its
+    neighbours' classes most likely, over all places where it stands.
+    """
+    spark = texts.sparkSession
+    known = spark.sparkContext.broadcast(core)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows() -> pd.DataFrame:
+            words, beside = zip(*counts, strict=True) if counts else ((), ())
+            return pd.DataFrame({"word": words, "beside": np.array(beside, np.int32), "n": list(counts.values())})
+
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                said = lower_words(text)
+                path = np.array([END, *map(known.value.get, said, repeat(OTHER)), END])
+                at = np.flatnonzero(path[1:-1] == OTHER)
+                beside = path[at] * ALL_CLASSES + path[at + 2]
+                counts.update(zip(map(said.__getitem__, at.tolist()), beside.tolist(), strict=True))
+                if len(counts) > _COUNTER_WORDS:
+                    yield rows()
+                    counts = Counter()
+        yield rows()
+
+    # Whole millionths: their sums do not depend on the order of the rows.
+    steps = transition_logs(table)
+    before = steps[:, :CLASSES] - np.log10(table.sum(axis=0)[:CLASSES] + 1)
+    gains = np.rint(1e6 * (before[:, None] + steps[:CLASSES].T)).astype(np.int64).reshape(-1, CLASSES)
+    names = [f"gain{c}" for c in range(CLASSES)]
+    gains = spark.createDataFrame(pd.DataFrame(gains, columns=names).assign(beside=np.arange(len(gains), dtype=np.int32)))
+    sums = (texts.select("text").mapInPandas(partial, "word binary, beside int, n long").repartition("word")
+            .join(F.broadcast(gains), "beside").groupBy("word")
+            .agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("n") * F.col(c)) for c in names]).alias("gains")))
+    best = F.array_position("gains", F.array_max("gains")) - 1
+    return sums.select("word", "n", best.cast("int").alias("class"))
+
+
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """Scores of every row of ``docs`` (doc_id, text) under a model of the rows where ``training``.
 
@@ -150,49 +189,79 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ends = texts.count()
     words, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = words + ends, vocabulary + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    rank = {w: i for i, w in enumerate(top["word"].to_pylist())}
-    count = top["n"].to_numpy().astype(np.float64)
-    clustered = min(CLUSTERED_WORDS, len(rank))
+    top = counts.orderBy(F.desc("n"), "word").limit(min(CLUSTERED_WORDS, FREQUENT_WORDS)).toArrow()
+    core = top["word"].to_pylist()
 
-    bigrams = word_bigrams(texts, rank, clustered)
+    bigrams = word_bigrams(texts, {w: i for i, w in enumerate(core)})
     member = exchange_classes(bigrams)
-    other, end = member[-2], member[-1]
-    in_class = np.zeros(end + 1)
-    np.add.at(in_class, member[:clustered], count[:clustered])
-    # Words outside the classes share what is left, with room for one unseen word.
-    rest = np.log10(words - count[:clustered].sum() + vocabulary - clustered + 1)
-    own_class = np.append(member[:clustered], np.full(len(rank) - clustered + 1, other))
-    known_log = np.append(np.log10(count + 1), 0.0)
-    emission = known_log - rest
-    emission[:clustered] = np.log10(count[:clustered] / in_class[member[:clustered]])
-    model = spark.sparkContext.broadcast((rank, own_class, known_log, emission, transition_logs(bigrams, member)))
-    base_end, base_total = np.log10(ends + 1), np.log10(total + kinds + 1)
+    deal = np.eye(ALL_CLASSES)[member]
+    others = cut_lineage(class_other_words(texts, dict(zip(core, member.tolist())), deal.T @ bigrams @ deal))
+    more = others.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS - len(core)).toArrow()
+    # Frequent words by rank; the place after theirs is for all others.
+    rank = {w: i for i, w in enumerate(core + more["word"].to_pylist())}
+    known_log = np.log10(np.concatenate([top["n"].to_numpy(), more["n"].to_numpy(), [0]]) + 1)
+    own_class = np.concatenate([member[:len(core)], more["class"].to_numpy(), [_GAP]]).astype(np.uint8)
+    frequent = spark.sparkContext.broadcast((rank, own_class, known_log))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<binary>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        rank, own_class, known_log, emission, transitions = model.value
+    @F.pandas_udf("n_words long, log double, path binary, rare array<binary>")
+    def looked_up(texts: pd.Series) -> pd.DataFrame:
+        rank, own_class, known_log = frequent.value
         out = []
         for text in texts:
             said = lower_words(text)
             ids = np.array(list(map(rank.get, said, repeat(len(rank)))), np.int64)
-            path = np.concatenate([[end], own_class[ids], [end]])
             rare = [said[i] for i in np.flatnonzero(ids == len(rank))]
-            out.append((len(said) + 1, len(said) - len(rare) + (ends > 0), known_log[ids].sum() + base_end,
-                        transitions[path[:-1], path[1:]].sum() + emission[ids].sum(), rare))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "rare"])
+            out.append((len(said), known_log[ids].sum(), own_class[ids].tobytes(), rare))
+        return pd.DataFrame(out, columns=["n_words", "log", "path", "rare"])
+
+    @F.pandas_udf("binary")
+    def completed(paths: pd.Series, found: pd.Series) -> pd.Series:
+        def fill(path: bytes, found: np.ndarray | None) -> bytes:
+            ids = np.frombuffer(path, np.uint8).copy()
+            gaps = np.flatnonzero(ids == _GAP)
+            ids[gaps] = OTHER
+            if found is not None:
+                ids[gaps[found // ALL_CLASSES]] = found % ALL_CLASSES
+            return ids.tobytes()
+        return pd.Series(list(map(fill, paths, found)), dtype=object)
 
     # The row number must not change when a task is repeated, so it is fixed on disk.
-    first = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                                    scored("text").alias("s")).select("doc_id", "row", "s.*"))
-    rare = first.select("row", F.explode("rare").alias("word"))
-    tail = (rare.join(counts, "word").groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("log")))
-    log, more = F.coalesce("log", F.lit(0.0)), F.coalesce("more", F.lit(0))
-    return first.join(tail, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + more).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + log - F.col("n_tokens") * float(base_total)).alias("base_score"),
-        (F.col("score") + log).alias("score"))
+    first = cut_lineage(docs.select("doc_id", training.alias("training"), F.monotonically_increasing_id().alias("row"),
+                                    looked_up("text").alias("s")).select("doc_id", "training", "row", "s.*"))
+    rare = first.select("row", F.posexplode("rare").alias("at", "word"))
+    tail = (rare.join(others, "word").groupBy("row")
+            .agg(F.sum(F.log10(F.col("n") + 1)).alias("more"),
+                 F.collect_list(F.col("at").cast("long") * ALL_CLASSES + F.col("class")).alias("found")))
+    paths = cut_lineage(first.join(tail, "row", "left").select(
+        "doc_id", "training", "n_words", (F.col("log") + F.coalesce("more", F.lit(0.0))).alias("log"),
+        completed("path", "found").alias("path")))
+
+    def with_ends(path: bytes) -> np.ndarray:
+        return np.concatenate([[END], np.frombuffer(path, np.uint8), [END]]).astype(np.int64)
+
+    table = _neighbours(paths.where("training").select("path"), ALL_CLASSES, with_ends)
+    in_class = np.bincount(member[:len(core)], minlength=ALL_CLASSES) + table.sum(axis=0)
+    for row in others.groupBy("class").count().collect():   # one row per class
+        in_class[row["class"]] += row["count"]
+    in_class[[OTHER, END]] = 1
+    # An unseen word is as likely after any class as it is by the plain counts.
+    unseen = 1 / (total + kinds + 2)
+    steps = transition_logs(table) + np.log10(1 - unseen) - np.log10(np.maximum(in_class, 1))
+    steps[:, OTHER] = np.log10(unseen)
+    base_end, base_total = np.log10(ends + 1), np.log10(total + kinds + 1)
+
+    @F.pandas_udf("n_unseen long, steps double")
+    def walked(paths: pd.Series) -> pd.DataFrame:
+        ids = list(map(with_ends, paths))
+        return pd.DataFrame({"n_unseen": [int((i == OTHER).sum()) for i in ids],
+                             "steps": [steps[i[:-1], i[1:]].sum() for i in ids]})
+
+    n_tokens = F.col("n_words") + 1
+    return paths.withColumn("s", walked("path")).select(
+        "doc_id", n_tokens.alias("n_tokens"), (F.col("n_words") - F.col("s.n_unseen") + int(ends > 0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("log") + float(base_end) - n_tokens * float(base_total)).alias("base_score"),
+        (F.col("log") + F.col("s.steps")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

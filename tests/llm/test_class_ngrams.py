@@ -42,6 +42,20 @@ def test_scores_match_plain_counts_and_beat_them(documents, monkeypatch, frequen
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+@pytest.mark.parametrize("frequent", [cn.FREQUENT_WORDS, 6])
+def test_words_outside_the_core_get_classes(documents, monkeypatch, frequent):
+    monkeypatch.setattr(cn, "CLUSTERED_WORDS", 10)
+    monkeypatch.setattr(cn, "FREQUENT_WORDS", frequent)
+    rng = random.Random(5)
+    # Made-up sentences: nouns x0.. follow "the", verbs y0.. follow "we"; only the first few are in the core.
+    pairs = [("the", "x", "is"), ("we", "y", "it")]
+    texts = [" ".join(f"{a} {b}{rng.randrange(rng.randint(1, 30))} {c}" for a, b, c in rng.choices(pairs, k=20)) for _ in range(100)]
+    swapped = [" ".join(f"{a} {b}{i} {c}" for i in range(8, 20)) for a, b, c in (*pairs, ("the", "y", "is"), ("we", "x", "it"))]
+    docs = documents([*enumerate(texts), *enumerate(swapped, 1000)])
+    score = {r["doc_id"]: r["score"] for r in cn.score_documents(docs, F.col("doc_id") < 1000).collect()}
+    assert min(score[1000], score[1001]) > max(score[1002], score[1003]) + 20
+
+
 def test_nothing_to_learn_from(documents):
     docs = documents([(1, "some words"), (None, None)])
     for r in cn.score_documents(docs, F.lit(False)).collect():
