@@ -8,6 +8,7 @@ over the alphabet, runs above and below its middle, and lag-one serial correlati
 Random tokens have evenly spread p-values and written ones pile up near zero, so each
 length class gets its own p-value cut-off, set over all documents so that the estimated
 share of written tokens among the reported ones stays below a false-discovery rate.
+Copies of a token count once there, so that repeated documents do not move the cut-offs.
 
 Everything is DataFrame expressions; positions are code points, ends exclusive.
 """
@@ -126,18 +127,20 @@ def candidates(text: Column, found: Column) -> Column:
 
 
 def cutoffs(scanned: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, int]:
-    """Lowest p-value bin to report in each length class, from all candidates of the corpus.
+    """Lowest p-value bin to report in each length class, from the corpus's distinct candidates.
 
-    Twice the upper half of the p-values estimates how many tokens are random; what lies
-    above a cut-off beyond their even share is taken to be written text.
+    The upper half of the p-values, and all but the lowest bin, each give an estimate of how
+    many tokens are random; the lower one holds.  What lies above a cut-off beyond their even
+    share is taken to be written text.
     """
-    counts = (scanned.select(F.explode("candidates").alias("c"))
-              .groupBy("c.class", "c.bin").agg(F.count("*").alias("n")))
+    tokens = scanned.select(F.explode("candidates").alias("c")).select(
+        "c.class", "c.bin", F.xxhash64("c.span.match").alias("token")).distinct()
+    counts = tokens.groupBy("class", "bin").agg(F.count("*").alias("n"))
     whole = Window.partitionBy("class")
     above = whole.orderBy(F.desc("bin"))
-    judged = (counts.withColumn("reported", F.sum("n").over(above))
-              .withColumn("random", 2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0))
-                          .over(whole)))
+    random = [F.sum(F.when(F.col("bin") >= low, F.col("n")).otherwise(0)).over(whole) / (1 - low / BINS)
+              for low in (1, BINS // 2)]
+    judged = counts.withColumn("reported", F.sum("n").over(above)).withColumn("random", F.least(*random))
     written = F.col("reported") - F.col("random") * (1 - F.col("bin") / BINS)
     rows = judged.where(written <= rate * F.col("reported")).groupBy("class").agg(F.min("bin").alias("bin"))
     return {r["class"]: r["bin"] for r in rows.collect()}   # one row per length class
