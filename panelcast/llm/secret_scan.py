@@ -25,7 +25,9 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 ASSIGN_NAMES = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# 20 characters or more; "=" only as padding at the end, so the value after NAME= is a token of its own.
+RUN = (r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}+(?:={1,6}+(?![A-Za-z0-9+/_=-]))?+"
+       r"|(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]{14,19}+={1,6}+(?![A-Za-z0-9+/_=-]))")
 KINDS = ["assign", "access", "hex", "random"]
 
 # Alphabets in coding order, narrowest first; the first that holds a whole token is its encoding.
