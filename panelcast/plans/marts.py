@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 import os
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast import schemas
 from panelcast.operators import marts as mt
 from panelcast.operators import quality as qc
 from panelcast.operators.readings import DEFAULT_INGESTED_AT
-from panelcast.plans import inputs
+from panelcast.plans import ingest, inputs
 from panelcast.session import new_work_dir
-from panelcast.sources import tables
-from panelcast.sources.writers import write_snapshot
+from panelcast.sources import tables, writers
+from panelcast.sources.writers import read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +103,69 @@ def build_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return layers["station_daily"]
 
 
+def refresh(spark: SparkSession, readings_dir: str, stations: DataFrame, weather: DataFrame,
+            marts_dir: str) -> DataFrame:
+    """Bring the saved marts up to date with the keyed readings table; return the daily mart.
+
+    Only partitions of the readings that changed since the last build are read, and only
+    the same months of the marts are replaced; without changes nothing is written.  New
+    station or weather data calls for a build in a fresh folder.
+    """
+    built_from = os.path.join(marts_dir, "built_from")
+    last = read_snapshot(spark, built_from, T.StructType([T.StructField("readings_commit", T.LongType())])).first()
+    number, _ = writers.table_parts(spark, readings_dir)
+    changed = writers.changed_parts(spark, readings_dir, last[0] if last else 0)
+    if changed:
+        readings, staged = mt.stage_readings(writers.read_parts(spark, readings_dir, changed)), mt.stage_stations(stations)
+        fact = mt.fact_observations(readings, staged)
+        for name, mart, time in (
+                ("station_hourly", mt.station_hourly(readings, staged, mt.stage_weather(weather)), "observed_at"),
+                ("fact_observations", fact, "observed_at"), ("station_daily", mt.station_daily(fact), "observed_date")):
+            writers.merge_parts(mart, os.path.join(marts_dir, name), f"date_format({time}, 'yyyy-MM')")
+        write_snapshot(spark.createDataFrame([(number,)], "readings_commit long"), built_from)
+    return read_snapshot(spark, os.path.join(marts_dir, "station_daily"), schemas.STATION_DAILY_SCHEMA)
+
+
+def _corrected_days(spark: SparkSession, readings_dir: str, since: int) -> DataFrame:
+    """(station_id, observed_date) with a reading that was added or has another value since a commit."""
+    changed = writers.changed_parts(spark, readings_dir, since)
+    old_parts = {p: v for p, v in writers.table_parts(spark, readings_dir, since)[1].items() if p in changed}
+    value = ["station_id", "observed_at", "no2_ug_m3"]
+    if not changed:
+        return spark.createDataFrame([], "station_id string, observed_date timestamp")
+    now = writers.read_parts(spark, readings_dir, changed).select(*value)
+    if old_parts:
+        now = now.exceptAll(writers.read_parts(spark, readings_dir, old_parts).select(*value))
+    return now.select("station_id", F.date_trunc("day", "observed_at").alias("observed_date")).distinct()
+
+
+def refresh_marts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build the marts, merge the republished readings, refresh, and tell how each day changed.
+
+    ``change`` is 'new' for a day the first build lacked, 'changed' if one of its readings was
+    added or has another value, else 'same'.
+    """
+    work_dir = work_dir or new_work_dir(spark, "refreshed-marts")
+    readings_dir, marts_dir = os.path.join(work_dir, "readings"), os.path.join(work_dir, "marts")
+    stations, weather = inputs.stations(spark, data_dir), inputs.weather(spark, data_dir)
+    first, corrections = ingest.readings_deliveries(spark, data_dir)
+    partition = schemas.PARTITIONS["readings"]
+    writers.merge_parts(first, readings_dir, partition)
+    before = refresh(spark, readings_dir, stations, weather, marts_dir)
+    since, _ = writers.table_parts(spark, readings_dir)
+    writers.upsert_snapshot(corrections, readings_dir, schemas.KEYS["readings"], partition)
+    after = refresh(spark, readings_dir, stations, weather, marts_dir).alias("after")
+
+    known = before.select("station_id", "station_name", "observed_date", F.lit(True).alias("known")).alias("before")
+    same_day = reduce(lambda a, b: a & b, (
+        F.col(f"after.{c}").eqNullSafe(F.col(f"before.{c}")) for c in ("station_id", "station_name", "observed_date")))
+    corrected = _corrected_days(spark, readings_dir, since).withColumn("corrected", F.lit(True))
+    change = F.when(F.col("known").isNull(), "new").when(F.col("corrected"), "changed").otherwise("same")
+    return (after.join(known, same_day, "left").select("after.*", "known")
+            .join(corrected, ["station_id", "observed_date"], "left")
+            .select(*mt.DAILY_COLUMNS, change.alias("change")))
+
+
 def run_data_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every declared data test over freshly built layers, one row per test."""
     out_dir = out_dir or new_work_dir(spark, "data-tests")

@@ -1,19 +1,21 @@
-"""Sinks: atomic snapshots, year partitions, key-based upsert, exports and JDBC.
-
-Snapshots are versioned.  A writer puts the data in a new version folder and, only after
-Spark has committed it, adds the next numbered commit to the dataset's log.  Readers take
-the newest committed version, so they see either the old or the new table, never a half-written
-one; a failed run leaves the previous version current.  Nothing is deleted: old versions
-stay until an operator prunes them.
+"""Sinks: atomic snapshots, keyed tables, year partitions, exports and JDBC.
+
+Datasets are versioned.  A writer puts data in a new version folder and, only after Spark has
+committed it, adds the next numbered commit to the dataset's log.  A commit lists the folder
+of every partition, so a merge writes the partitions that its batch touches and carries the
+others over as they are.  Readers take the newest commit: they see either the old or the
+new table, never a half-written one, and a failed run leaves the old one current.  Nothing is
+deleted: old versions stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,37 +23,74 @@ from panelcast.session import checkpoint_root
 
 _LOG = "_commits"
 _LOG_SCHEMA = T.StructType([T.StructField("number", T.LongType()),
+                            T.StructField("partition", T.StringType()),
                             T.StructField("version", T.StringType())])
+_PARTITION = "_partition"
+# Version folder of each partition; a snapshot without partitions has the single key None.
+Parts = dict[str | None, str]
 
 
-def _newest_commit(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """Number and version of the last commit, or (0, None) for a dataset never written.
+def table_parts(spark: SparkSession, path: str, number: int | None = None) -> tuple[int, Parts]:
+    """Number and parts of the newest commit, or of commit ``number``; (0, {}) before the first.
 
-    Only a missing log means that.  Any other error is raised: taking an unreadable table
-    for an empty one would let the next upsert replace it with its batch.
+    Only a missing log means that nothing was written.  Any other error is raised: taking an
+    unreadable table for an empty one would let the next merge replace it with its batch.
     """
-    try:
-        log = (spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True)
-               .parquet(os.path.join(path, _LOG)))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    row = log.agg(F.max(F.struct("number", "version")).alias("newest")).first()
-    return (row.newest.number, row.newest.version) if row.newest else (0, None)
+    if number is None:
+        try:
+            log = (spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True)
+                   .parquet(os.path.join(path, _LOG)))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        number = log.agg(F.max("number")).first()[0]
+    if not number:
+        return 0, {}
+    # One row per partition of the table.
+    rows = spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(path, _LOG, f"{number:09d}")).collect()
+    return number, {r.partition: r.version for r in rows}
+
+
+def read_parts(spark: SparkSession, path: str, parts: Parts) -> DataFrame:
+    """Rows of the given parts of a dataset; at least one."""
+    return spark.read.parquet(*[
+        os.path.join(path, version, *([] if part is None else [f"{_PARTITION}={part}"]))
+        for part, version in parts.items()])
+
 
+def changed_parts(spark: SparkSession, path: str, since: int) -> Parts:
+    """Parts of the newest commit that commit ``since`` did not have; all of them for 0."""
+    before = table_parts(spark, path, since)[1]
+    return {part: version for part, version in table_parts(spark, path)[1].items() if before.get(part) != version}
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Newest committed version of a snapshot dataset, or None when it was never written."""
-    return _newest_commit(spark, path)[1]
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether the dataset has a commit."""
+    return table_parts(spark, path)[0] > 0
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a snapshot dataset."""
-    version = latest_version(spark, path)
-    if version is None:
+
+def read_snapshot(spark: SparkSession, path: str, empty: T.StructType | None = None) -> DataFrame:
+    """The current version of a dataset.
+
+    One never written raises an error, or has no rows if ``empty`` gives its schema.
+    """
+    _, parts = table_parts(spark, path)
+    if not parts and empty is not None:
+        return spark.createDataFrame([], empty)
+    if not parts:
         raise FileNotFoundError(f"no committed snapshot under {path}")
-    return spark.read.parquet(os.path.join(path, version))
+    return read_parts(spark, path, parts)
+
+
+def _new_version(number: int) -> str:
+    return f"v{number:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, path: str, number: int, parts: Parts) -> None:
+    """Make ``parts`` the table; fails if another writer has taken the number."""
+    (spark.createDataFrame([(number, part, version) for part, version in parts.items()], _LOG_SCHEMA)
+     .coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, _LOG, f"{number:09d}")))
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -63,30 +102,69 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     (default: the newest one now); if another writer has committed since, this one fails.
     """
     spark = df.sparkSession
-    number = (_newest_commit(spark, path)[0] if after is None else after) + 1
-    version = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(path, version)
+    number = (table_parts(spark, path)[0] if after is None else after) + 1
+    version = _new_version(number)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    (spark.createDataFrame([(number, version)], _LOG_SCHEMA).coalesce(1)
-     .write.mode("errorifexists").parquet(os.path.join(path, _LOG, f"{number:09d}")))
-    return spark.read.parquet(target)
+    writer.parquet(os.path.join(path, version))
+    _commit(spark, path, number, {None: version})
+    return spark.read.parquet(os.path.join(path, version))
+
 
+def _write_parts(df: DataFrame, partition: str | None, target: str) -> list[str | None]:
+    """Write ``df`` split by ``partition`` under ``target``; return the partitions that it has."""
+    if partition is None:
+        df.write.mode("errorifexists").parquet(target)
+        return [None]
+    (df.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
+     .write.mode("errorifexists").partitionBy(_PARTITION).parquet(target))
+    written = df.sparkSession.read.schema(df.schema.add(_PARTITION, T.StringType())).parquet(target)
+    return [r[0] for r in written.select(_PARTITION).distinct().collect()]
 
-def write_year_partition(df: DataFrame, path: str, partition_col: str = "source_year",
-                         ) -> DataFrame:
-    """Replace only the partitions present in ``df``; other partitions stay as they were.
 
+def merge_parts(batch: DataFrame, path: str, partition: str | None = None,
+                merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge ``batch`` into the dataset at ``path``, rewriting only the partitions it touches.
+
+    ``partition`` is SQL for a text that follows from the key (a month, say), so that all
+    versions of a row share a partition.  ``merge`` makes the new rows of the touched partitions from their
+    current ones and the batch; without it the batch replaces them.  An empty batch
+    commits nothing to a written table.  Returns the whole table.
+    """
+    spark = batch.sparkSession
+    number, current = table_parts(spark, path)
+    if current and (None in current) != (partition is None):
+        raise ValueError(f"{path}: written with other partitions")
+    version = _new_version(number + 1)
+    parts: Parts = dict.fromkeys(_write_parts(batch, partition, os.path.join(path, version)), version)
+    shared = {part: current[part] for part in parts if part in current}
+    if merge and shared:
+        merged, rows = f"{version}-merged", read_parts(spark, path, {part: version for part in shared})
+        _write_parts(merge(read_parts(spark, path, shared), rows), partition, os.path.join(path, merged))
+        parts |= dict.fromkeys(shared, merged)
+    if parts:
+        _commit(spark, path, number + 1, current | parts)
+    elif not current:
+        return batch.limit(0)
+    return read_parts(spark, path, current | parts)
+
+
+def write_year_partition(df: DataFrame, path: str, year: int,
+                         partition_col: str = "source_year") -> DataFrame:
+    """Replace the partition of ``year`` with ``df``, which holds that year alone.
+
+    Other partitions stay as they were.  Fails, changing nothing, if ``df`` has no row.
     Dynamic partition overwrite commits through a staging folder, so a rerun after a
     stop rewrites the same partition with the same rows.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    values = [r[0] for r in df.select(partition_col).distinct().collect()]
-    return df.sparkSession.read.parquet(path).where(F.col(partition_col).isin(values))
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    if not written.get.get("rows"):
+        raise ValueError(f"no row for {year}; nothing written")
+    return df.sparkSession.read.parquet(path).where(F.col(partition_col) == year)
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,14 +182,10 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(batch.select(*target.columns))
 
 
-def upsert_snapshot(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Merge ``batch`` into the keyed snapshot at ``path`` and commit a new version."""
-    spark = batch.sparkSession
-    number, version = _newest_commit(spark, path)
-    merged = batch
-    if version is not None:
-        merged = upsert_by_key(spark.read.parquet(os.path.join(path, version)), batch, keys)
-    return write_snapshot(merged, path, after=number)
+def upsert_snapshot(batch: DataFrame, path: str, keys: list[str],
+                    partition: str | None = None) -> DataFrame:
+    """Merge ``batch`` by key into the dataset at ``path``; see :func:`merge_parts`."""
+    return merge_parts(batch, path, partition, lambda current, rows: upsert_by_key(current, rows, keys))
 
 
 def export_results(df: DataFrame, path: str, fmt: str) -> str:

@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import day_record, day_records
 from panelcast.operators import readings as rd
@@ -38,9 +39,12 @@ def test_snapshot_reader_sees_newest_committed_version(spark, work_dir):
 def test_year_partition_replaces_only_its_year(spark, work_dir):
     path = os.path.join(work_dir, "readings")
     a = spark.createDataFrame([("s", 2024, 1.0), ("s", 2025, 2.0)], "k string, source_year int, v double")
-    writers.write_year_partition(a, path)
+    for year in (2024, 2025):
+        writers.write_year_partition(a.where(F.col("source_year") == year), path, year)
     b = spark.createDataFrame([("s", 2025, 3.0)], "k string, source_year int, v double")
-    writers.write_year_partition(b, path)
+    writers.write_year_partition(b, path, 2025)
+    with pytest.raises(ValueError, match="no row for 2024"):
+        writers.write_year_partition(b.where("source_year = 2024"), path, 2024)
     rows = sorted((r.source_year, r.v) for r in spark.read.parquet(path).collect())
     assert rows == [(2024, 1.0), (2025, 3.0)]
 
@@ -105,7 +109,8 @@ def test_partitioned_read_prunes_years_and_union_keeps_duplicates(spark, work_di
     from panelcast.sources.tables import read_partitioned, union_batches
     path = os.path.join(work_dir, "parts")
     a = spark.createDataFrame([("s", 2024, 1.0), ("s", 2025, 2.0)], "k string, source_year int, v double")
-    writers.write_year_partition(a, path)
+    for year in (2024, 2025):
+        writers.write_year_partition(a.where(F.col("source_year") == year), path, year)
     assert read_partitioned(spark, path, years=[2025]).count() == 1
     with pytest.raises(FileNotFoundError):
         read_partitioned(spark, os.path.join(work_dir, "absent"))
