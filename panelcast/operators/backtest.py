@@ -241,3 +241,42 @@ def weekday_mean_baseline(split: DataFrame) -> DataFrame:
         F.first("baseline", ignorenulls=True).alias("baseline"),
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"))
+
+
+def prediction_intervals(scored: DataFrame, folds: DataFrame, share: float = 0.9,
+                         least_errors: int = 100) -> DataFrame:
+    """A range for every forecast of the last fold, from the errors of the earlier folds.
+
+    ``share`` of the errors known before the last fold began lie within the range: those of
+    the same station and horizon, or of the horizon alone where a station has fewer than
+    ``least_errors``.  Without any earlier error the range is null.
+    """
+    last = folds.groupBy("horizon_hours").agg(F.max_by(F.struct("fold", "validation_start"), "fold").alias("last"))
+    placed = scored.join(F.broadcast(last), "horizon_hours")
+    error = F.col("target_no2_ug_m3") - F.col("predicted_no2_ug_m3")
+    known = placed.where((F.col("fold") < F.col("last.fold")) & (F.col("target_at") < F.col("last.validation_start")))
+    tails = F.percentile(error, F.array(F.lit((1 - share) / 2), F.lit((1 + share) / 2)))
+    own = known.groupBy("horizon_hours", "station_id").agg(tails.alias("own"), F.count(F.lit(1)).alias("errors"))
+    every = known.groupBy("horizon_hours").agg(tails.alias("every"))
+    tail = F.when(F.col("errors") >= least_errors, F.col("own")).otherwise(F.col("every"))
+    predicted, actual = F.col("predicted_no2_ug_m3"), F.col("target_no2_ug_m3")
+    return (placed.where(F.col("fold") == F.col("last.fold"))
+            .join(own, ["horizon_hours", "station_id"], "left").join(F.broadcast(every), "horizon_hours", "left")
+            .select("station_id", "prediction_created_at", "horizon_hours", "target_at", predicted.alias("predicted"),
+                    (predicted + tail[0]).alias("lower"), (predicted + tail[1]).alias("upper"), actual.alias("actual"))
+            .withColumn("covered", F.col("actual").between(F.col("lower"), F.col("upper"))))
+
+
+def score_issued(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Issued forecasts with what was measured since, their status and absolute error.
+
+    'matured' forecasts have a measured value at their target hour; others are 'missing' once
+    the panel reaches past that hour, else 'pending'.
+    """
+    measured = panel.select("station_id", F.col("prediction_created_at").alias("target_at"), F.col("no2_ug_m3").alias("actual"))
+    newest = F.lit(panel.agg(F.max("prediction_created_at")).first()[0])
+    status = (F.when(F.col("actual").isNotNull(), "matured")
+              .when(F.col("target_at") <= newest, "missing").otherwise("pending"))
+    return (forecasts.join(measured, ["station_id", "target_at"], "left")
+            .select("station_id", "prediction_created_at", "target_at", "horizon_hours", "model_version", "predicted",
+                    "actual", status.alias("status"), F.abs(F.col("actual") - F.col("predicted")).alias("absolute_error")))

@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml import Pipeline
@@ -26,6 +25,7 @@ from panelcast.operators import backtest as bt
 from panelcast.operators import features as ft
 from panelcast.operators import models as md
 from panelcast.operators import report as rp
+from panelcast.operators.boosting import BoostedTrees, Settings
 from panelcast.plans import forecast as fc
 from panelcast.plans import inputs
 from panelcast.schemas import METRICS_SCHEMA
@@ -48,7 +48,7 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("registered_at", T.TimestampType())])
 
 
-def _parallel(tasks):
+def in_parallel(tasks):
     """Run independent fit callables concurrently; results keep the input order."""
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
         return list(pool.map(lambda t: t(), tasks))
@@ -68,10 +68,10 @@ def new_version() -> str:
 
 
 def fold_backtest(features: DataFrame, horizons: tuple[int, ...],
-                  n_estimators: int = md.GBT_PARAMS["maxIter"],
-                  model_version: str = DEFAULT_VERSION, **fold_settings):
+                  n_estimators: int = Settings.trees,
+                  model_version: str = DEFAULT_VERSION, refit: bool = True, **fold_settings):
     """Per horizon, fit one model per fold on its training rows only, score its validation
-    rows, and refit a final model on all rows.
+    rows, and with ``refit`` fit a final model on all rows.
 
     Returns (final model by horizon, scored validation rows of all folds, fold summary,
     assignment).  ``fold_settings`` go to :func:`panelcast.plans.forecast.build_folds`.
@@ -82,8 +82,9 @@ def fold_backtest(features: DataFrame, horizons: tuple[int, ...],
     at = F.col("horizon_hours")
     tasks = [lambda h=h, f=f: md.fit_forecaster(_train_rows(assigned, f).where(at == h), n_estimators)
              for h, f in parts]
-    tasks += [lambda h=h: md.fit_forecaster(features.where(at == h), n_estimators) for h in horizons]
-    fitted = _parallel(tasks)
+    if refit:
+        tasks += [lambda h=h: md.fit_forecaster(features.where(at == h), n_estimators) for h in horizons]
+    fitted = in_parallel(tasks)
     scored = reduce(DataFrame.unionByName, [
         md.score(model, _validation_rows(assigned, f).where(at == h)) for (h, f), model in zip(parts, fitted)])
     scored = cut_lineage(scored.withColumn("model_version", F.lit(model_version)))
@@ -91,7 +92,7 @@ def fold_backtest(features: DataFrame, horizons: tuple[int, ...],
 
 
 def backtest_gbt(spark: SparkSession, data_dir: str, horizon: int = 24,
-                 n_estimators: int = md.GBT_PARAMS["maxIter"],
+                 n_estimators: int = Settings.trees,
                  model_version: str = DEFAULT_VERSION, models_dir: str | None = None) -> DataFrame:
     """Rolling-origin backtest of the forecaster; returns the last fold's predictions.
 
@@ -100,7 +101,7 @@ def backtest_gbt(spark: SparkSession, data_dir: str, horizon: int = 24,
     features = fc.build_features(spark, data_dir, (horizon,))
     final, scored, folds, _ = fold_backtest(features, (horizon,), n_estimators, model_version)
     models_dir = models_dir or new_work_dir(spark, "models")
-    final[horizon].save(os.path.join(models_dir, f"h{horizon}", model_version))
+    final[horizon].save(spark, os.path.join(models_dir, f"h{horizon}", model_version))
     last = folds.agg(F.max("fold")).first()[0]
     return scored.where(F.col("fold") == last).select(*PREDICTION_COLUMNS)
 
@@ -118,25 +119,25 @@ def _registry_row(features: DataFrame, version: str, horizon: int, path: str) ->
         F.current_timestamp().alias("registered_at"))
 
 
-def _register(spark: SparkSession, models_dir: str, features: DataFrame,
-              models: dict[int, PipelineModel], version: str) -> None:
+def register(spark: SparkSession, models_dir: str, features: DataFrame,
+              models: dict[int, BoostedTrees], version: str) -> None:
     """Save the models of one run and add them to the registry; earlier versions stay."""
     rows = []
     for h, model in models.items():
         path = os.path.join(models_dir, f"h{h}", version)
-        model.save(path)     # fails if the version exists
+        model.save(spark, path)     # fails if the version exists
         rows.append(_registry_row(features.where(F.col("horizon_hours") == h), version, h, path))
     registry = os.path.join(models_dir, "registry")
     writers.upsert_snapshot(reduce(DataFrame.unionByName, rows), registry, ["model_version", "horizon_hours"])
 
 
-def _point_to(spark: SparkSession, models_dir: str, version: str) -> None:
+def point_to(spark: SparkSession, models_dir: str, version: str) -> None:
     writers.write_snapshot(spark.createDataFrame([(version,)], "model_version string"),
                            os.path.join(models_dir, "latest"))
 
 
 def train_forecasters(spark: SparkSession, data_dir: str, horizons=ft.HORIZONS,
-                      n_estimators: int = md.GBT_PARAMS["maxIter"], models_dir: str | None = None,
+                      n_estimators: int = Settings.trees, models_dir: str | None = None,
                       version: str | None = None, **fold_settings) -> DataFrame:
     """Backtest and fit one forecaster per horizon; write models, registry, metrics and
     last-fold predictions, and move the latest-version pointer last.  Returns metrics of
@@ -152,34 +153,34 @@ def train_forecasters(spark: SparkSession, data_dir: str, horizons=ft.HORIZONS,
     metrics = bt.evaluate(md.model_predictions(scored, "gbt"), bt.mase_scales(assigned)).unionByName(
         bt.backtest_baselines(assigned))
     last = folds.agg(F.max("fold")).first()[0]
-    _register(spark, models_dir, features, final, version)
+    register(spark, models_dir, features, final, version)
     metrics = writers.write_snapshot(metrics, os.path.join(models_dir, "metrics"))
     writers.write_snapshot(scored.where(F.col("fold") == last).select(*PREDICTION_COLUMNS),
                            os.path.join(models_dir, "predictions"))
     # The pointer moves last: readers never see a version whose files are incomplete.
-    _point_to(spark, models_dir, version)
+    point_to(spark, models_dir, version)
     return metrics
 
 
 def load_models(spark: SparkSession, models_dir: str,
-                version: str | None = None) -> tuple[dict[int, PipelineModel], str]:
+                version: str | None = None) -> tuple[dict[int, BoostedTrees], str]:
     """The registered models of every horizon, of ``version`` or the newest run."""
     version = version or writers.read_snapshot(spark, os.path.join(models_dir, "latest")).first()[0]
     registry = writers.read_snapshot(spark, os.path.join(models_dir, "registry"))
     rows = registry.where(F.col("model_version") == version).collect()   # one per horizon
     if not rows:
         raise ValueError(f"no registered models of version {version}")
-    return {r.horizon_hours: PipelineModel.load(r.model_path) for r in rows}, version
+    return {r.horizon_hours: BoostedTrees.load(spark, r.model_path) for r in rows}, version
 
 
 def fit_final_models(spark: SparkSession, data_dir: str, models_dir: str, horizons=ft.HORIZONS,
-                     n_estimators: int = md.GBT_PARAMS["maxIter"], version: str | None = None) -> None:
+                     n_estimators: int = Settings.trees, version: str | None = None) -> None:
     """Fit and register one model per horizon on all feature rows (no backtest)."""
     features, version = fc.build_features(spark, data_dir, tuple(horizons)), version or new_version()
-    fitted = _parallel([lambda h=h: md.fit_forecaster(features.where(F.col("horizon_hours") == h), n_estimators)
+    fitted = in_parallel([lambda h=h: md.fit_forecaster(features.where(F.col("horizon_hours") == h), n_estimators)
                         for h in horizons])
-    _register(spark, models_dir, features, dict(zip(horizons, fitted)), version)
-    _point_to(spark, models_dir, version)
+    register(spark, models_dir, features, dict(zip(horizons, fitted)), version)
+    point_to(spark, models_dir, version)
 
 
 def predict_latest(spark: SparkSession, data_dir: str, models_dir: str | None = None,
@@ -229,7 +230,7 @@ def encode_features(spark: SparkSession, data_dir: str, horizon: int = 24) -> Da
 
 
 def forecast_trace(spark: SparkSession, data_dir: str, station_id: str | None = None,
-                   n_estimators: int = md.GBT_PARAMS["maxIter"]) -> DataFrame:
+                   n_estimators: int = Settings.trees) -> DataFrame:
     """Observed, predicted and baseline values of one station's last-fold 24 h forecasts."""
     preds = backtest_gbt(spark, data_dir, 24, n_estimators)
     if station_id is None:
@@ -240,7 +241,7 @@ def forecast_trace(spark: SparkSession, data_dir: str, station_id: str | None =
 
 
 def report_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  n_estimators: int = md.GBT_PARAMS["maxIter"]) -> DataFrame:
+                  n_estimators: int = Settings.trees) -> DataFrame:
     """Write the report tables and return the model summary.
 
     Tables: model summary, MAE by horizon, improvement over naive, station ranking of the
@@ -314,7 +315,7 @@ def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.where(F.col("role") == "train")
     val = split.where(F.col("role") == "validation")
     names = list(HOLDOUT_SETTINGS)
-    fitted = _parallel([lambda s=HOLDOUT_SETTINGS[n]: _holdout_pipeline(s).fit(train) for n in names])
+    fitted = in_parallel([lambda s=HOLDOUT_SETTINGS[n]: _holdout_pipeline(s).fit(train) for n in names])
     parts = []
     base = (train.groupBy("day_name").agg(F.avg("no2_mean").alias("pred")))
     parts.append(val.join(F.broadcast(base), "day_name", "left")
