@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding with a published vocabulary.
 
-An Aho-Corasick pass finds the longest token that starts at each byte of a pre-token.  The
-encoder lays such tokens end to end, accepts a neighbour only if plain merging would never
-join the two across their border, and else steps back to a shorter token.  A text position
-found to lead nowhere is not tried again, so the work is linear in the text and the result
-is exactly that of applying the merges in order.  Decoding copies each token's bytes out of
-one long string by an offset table.
+An Aho-Corasick automaton of the tokens spelled backwards runs over pre-tokens from their
+ends, many at a time, and finds the longest token that starts at each byte.  The encoder lays
+such tokens end to end, accepts a neighbour only if plain merging would never join the two
+across their border, and else steps back to a shorter token.  A text position found to lead
+nowhere is not tried again, so the work is linear in the text and the result is exactly that
+of applying the merges in order.  Decoding copies each token's bytes out of one long string
+by an offset table.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -28,8 +30,11 @@ VOCABULARY = "byte_bpe_50k.json"
 # Contractions, then runs of letters, digits or other signs with the space before them, then
 # white space.
 PRE_TOKENS = r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-_REMEMBERED = 1 << 18
-_LONG = 64   # longer pre-tokens are encoded anew each time, which bounds the memory
+_REMEMBERED = 1 << 19
+_TABLE_BITS = 21
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_TOGETHER = 1 << 20   # characters whose new pre-tokens are matched together
+_LONG = 64   # longer pre-tokens are not remembered, which bounds the memory
 _CHUNK = 1 << 16
 _START = -1   # stands before the first token; anything may follow it
 
@@ -45,21 +50,32 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Memo(dict):
-    """Remembers results of ``make``, but for long texts; starts over when full."""
+    """Remembers results of ``make``; starts over when full."""
 
     def __init__(self, make) -> None:
         super().__init__()
         self.make = make
 
     def __missing__(self, key):
-        if isinstance(key, str) and len(key) > _LONG:
-            return self.make(key)
         if len(self) >= _REMEMBERED:
             self.clear()
         value = self[key] = self.make(key)
         return value
 
 
+def _lots(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lots of about _TOGETHER characters."""
+    lot, size = [], 0
+    for text in texts:
+        lot.append(text)
+        size += len(text)
+        if size > _TOGETHER:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 class BytePairCodec:
     """Encoder and decoder for a byte-level BPE vocabulary in tokenizers' JSON form."""
 
@@ -83,16 +99,13 @@ class BytePairCodec:
                 raise ValueError(f"two merges make the token {left + right!r}")
             self.parts[whole], self.rank[pair], self.made_at[whole] = pair, rank, rank
 
-        self.automaton = ahocorasick.Automaton()
         by_bytes = {self.bytes[i]: i for i in ids.values()}
-        for token, i in by_bytes.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), i))
-        self.automaton.make_automaton()
+        self.moves, self.longest = _backward_automaton(by_bytes)
         # The longest shorter token that begins a token; -1 for single bytes.
-        self.shorter = [-1] * size
+        shorter = [-1] * size
         for token, i in by_bytes.items():
-            self.shorter[i] = next((by_bytes[token[:n]] for n in range(len(token) - 1, 0, -1)
-                                    if token[:n] in by_bytes), -1)
+            shorter[i] = next((by_bytes[token[:n]] for n in range(len(token) - 1, 0, -1)
+                               if token[:n] in by_bytes), -1)
         for content, i in added.items():
             self.bytes[i] = content.encode("utf-8")
         self.blob = np.frombuffer(b"".join(self.bytes), np.uint8)
@@ -101,10 +114,12 @@ class BytePairCodec:
         names = "|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True))
         self.special_pattern = regex.compile(f"({names})") if names else None
         self.pre_tokens = regex.compile(PRE_TOKENS)
-        self.lengths = [len(b) for b in self.bytes]
-        # For each token, whether each other token may follow it: filled as pairs turn up.
+        self.plain = [len(b) for b in self.bytes], shorter
+        self.lengths, self.shorter = map(np.array, self.plain)
+        # Whether a token may follow another: filled as pairs turn up.
         self.borders = _Memo(lambda left: _Memo(lambda right: self._compatible(left, right)))
-        self.words = _Memo(self._encode_word)
+        self.pairs, self.holds = np.zeros(1 << _TABLE_BITS, np.int64), np.zeros(1 << _TABLE_BITS, bool)
+        self.words = dict(self.special)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Parts at one edge of a token, each with the rank of the merge that uses it up."""
@@ -129,13 +144,78 @@ class BytePairCodec:
                     return False
         return True
 
-    def _encode_word(self, word: str) -> bytes:
-        data = word.encode("utf-8").decode("latin-1")
-        size = len(data)
-        longest = [0] * size
-        for end, (length, token) in self.automaton.iter(data):
-            longest[end - length + 1] = token
-        lengths, shorter, borders = self.lengths, self.shorter, self.borders
+    def _longest_tokens(self, data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each byte of words that lie end to end in ``data``.
+
+        Words have falling sizes; each step goes one byte back in those that still have one.
+        """
+        found, state = np.empty(len(data), np.int32), np.zeros(len(ends), np.int32)
+        for back, count in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), side="right"), 1):
+            at = ends[:count] - back
+            state = self.moves[state[:count] * 256 + data[at]]
+            found[at] = self.longest[state]
+        return found
+
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of tokens, whether the second may follow the first; new pairs join the table."""
+        pairs = (left.astype(np.int64) + 1) << 32 | right
+        place = (pairs.view(np.uint64) * _SPREAD >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        new = self.pairs[place] != pairs
+        result = self.holds[place]
+        if new.any():
+            fresh, first, back = np.unique(pairs[new], return_index=True, return_inverse=True)
+            holds = np.array([self._compatible(a, b) for a, b in zip(left[new][first].tolist(), right[new][first].tolist())])
+            result[new] = holds[back]
+            self.pairs[place[new][first]], self.holds[place[new][first]] = fresh, holds
+        return result
+
+    def _search(self, found: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where tokens start in words that merging in order has dealt with, and which ones.
+
+        All words are searched in step.  One accepts its next token, or tries a shorter one, or
+        takes back the last token and marks the place that it led to.
+        """
+        taken, chosen = np.zeros(len(found), bool), np.zeros(len(found), np.int32)
+        before, dead = np.zeros(len(found) + 1, np.int64), np.zeros(len(found) + 1, bool)
+        at, token, last = starts, found[starts], np.full(len(starts), _START, np.int64)
+        while len(at):
+            end = at + self.lengths[token]
+            good = ~dead[end]
+            good[good] = self._may_follow(last[good], token[good])
+            taken[at[good]], chosen[at[good]], before[end[good]] = True, token[good], at[good]
+            at, last = np.where(good, end, at), np.where(good, token, last)
+            going = at < ends
+            good, at, last, token, starts, ends = (v[going] for v in (good, at, last, token, starts, ends))
+            token = np.where(good, found[at], self.shorter[token])
+            while len(stuck := np.flatnonzero(token < 0)):
+                dead[at[stuck]] = True
+                at[stuck] = place = before[at[stuck]]
+                taken[place], token[stuck] = False, self.shorter[chosen[place]]
+                last[stuck] = np.where(place > starts[stuck], chosen[before[place]], _START)
+        return taken, chosen[taken]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids."""
+        packed = sorted(((w.encode("utf-8"), w) for w in words), key=lambda p: -len(p[0]))
+        if not packed:
+            return
+        sizes = np.array([len(p) for p, _ in packed])
+        ends = np.cumsum(sizes)
+        found = self._longest_tokens(np.frombuffer(b"".join([p for p, _ in packed]), np.uint8), ends, sizes)
+        # Steps over very long words would be many and small.
+        n_long = np.searchsorted(-sizes, -_LONG)
+        for i in range(n_long):
+            yield packed[i][1], self._join(found[ends[i] - sizes[i]:ends[i]].tolist())
+        taken, tokens = self._search(found, (ends - sizes)[n_long:], ends[n_long:])
+        counts, ids = np.concatenate([[0], np.cumsum(taken)]), tokens.astype("<u4").tobytes()
+        cuts = (4 * counts[np.append(ends - sizes, ends[-1])[n_long:]]).tolist()
+        for (_, word), start, stop in zip(packed[n_long:], cuts, cuts[1:]):
+            yield word, ids[start:stop]
+
+    def _join(self, longest: list[int]) -> bytes:
+        """Ids of the tokens that merging in order leaves of a pre-token."""
+        size = len(longest)
+        (lengths, shorter), borders = self.plain, self.borders
         tokens: list[int] = []
         border, dead, at, token = borders[_START], bytearray(size + 1), 0, longest[0]
         while True:
@@ -153,12 +233,31 @@ class BytePairCodec:
                 at -= lengths[last]
                 border, token = borders[tokens[-1] if tokens else _START], shorter[last]
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
+    def _cut(self, text: str) -> list[str]:
+        """Pre-tokens of a text, special strings among them."""
         pieces = self.special_pattern.split(text) if self.special_pattern else [text]
-        return b"".join(
-            self.special[p] if i % 2 else b"".join(map(self.words.__getitem__, self.pre_tokens.findall(p)))
-            for i, p in enumerate(pieces))
+        words = self.pre_tokens.findall(pieces[0])
+        for special, piece in zip(pieces[1::2], pieces[2::2]):
+            words += [special, *self.pre_tokens.findall(piece)]
+        return words
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        for lot in _lots(texts):
+            cut = [self._cut(text) for text in lot]
+            if len(self.words) > _REMEMBERED:
+                self.words = dict(self.special)
+            new = list(set(chain.from_iterable(cut)).difference(self.words))
+            self.words.update(self._encode_words(new))
+            for words in cut:
+                yield b"".join(map(self.words.__getitem__, words))
+            for word in new:
+                if len(word) > _LONG:
+                    del self.words[word]
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, tokens: bytes) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""
@@ -172,6 +271,41 @@ class BytePairCodec:
         return b"".join(out).decode("utf-8", errors="replace")
 
 
+def _backward_automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Moves by state and byte, and the longest token at each state, for tokens spelled backwards.
+
+    A state stands for the start of some spelling; where it cannot go on, it moves as the
+    state of its longest proper ending does.
+    """
+    children: list[dict[int, int]] = [{}]
+    longest = [-1]
+    for token, i in tokens.items():
+        state = 0
+        for byte in reversed(token):
+            following = children[state].get(byte)
+            if following is None:
+                following = children[state][byte] = len(children)
+                children.append({})
+                longest.append(-1)
+            state = following
+        longest[state] = i
+    moves = np.zeros((len(children), 256), np.int32)
+    ending, level = [0] * len(children), [0]
+    while level:
+        below = []
+        for state in level:
+            if state:
+                moves[state] = moves[ending[state]]
+            for byte, following in children[state].items():
+                ending[following] = int(moves[state, byte]) if state else 0
+                moves[state, byte] = following
+                if longest[following] < 0:
+                    longest[following] = longest[ending[following]]
+                below.append(following)
+        level = below
+    return moves.ravel(), np.array(longest, np.int32)
+
+
 @lru_cache(maxsize=2)
 def _codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)
@@ -191,7 +325,7 @@ def encode_column(text: Column, definition) -> Column:
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         codec = _codec(definition.value)
-        return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+        return pd.Series(list(codec.encode_all(t or "" for t in texts)), dtype=object)
     return encoded(text)
 
 

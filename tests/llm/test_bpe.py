@@ -22,10 +22,11 @@ def codec():
 def test_ids_and_text_match_the_tokenizers_library(codec):
     library, rng = Tokenizer.from_file(PATH), random.Random(1)
     texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    texts += ["".join(rng.choices("aeinrst", k=rng.randint(1, 63))) for _ in range(3000)]
     texts += ["a" * 5000, "ab" * 3000, " " * 5000, "=" * 3001, "aaab" * 2000]
-    for text in texts:
+    for text, packed in zip(texts, codec.encode_all(texts), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
-        packed = codec.encode(text)
+        assert packed == codec.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == ids
         assert codec.decode(packed) == library.decode(ids, skip_special_tokens=False) == text
 
