@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # Contractions, then runs of letters, digits or other signs with the space before them, then
 # white space.
 PRE_TOKENS = r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
 _TABLE_BITS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _TOGETHER = 1 << 20   # characters whose new pre-tokens are matched together
@@ -100,7 +100,7 @@ class BytePairCodec:
             self.parts[whole], self.rank[pair], self.made_at[whole] = pair, rank, rank
 
         by_bytes = {self.bytes[i]: i for i in ids.values()}
-        self.moves, self.longest = _backward_automaton(by_bytes)
+        self.moves, self.rows, self.longest = _backward_automaton(by_bytes)
         # The longest shorter token that begins a token; -1 for single bytes.
         shorter = [-1] * size
         for token, i in by_bytes.items():
@@ -152,7 +152,7 @@ class BytePairCodec:
         found, state = np.empty(len(data), np.int32), np.zeros(len(ends), np.int32)
         for back, count in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), side="right"), 1):
             at = ends[:count] - back
-            state = self.moves[state[:count] * 256 + data[at]]
+            state = self.moves[self.rows[state[:count]] * 256 + data[at]]
             found[at] = self.longest[state]
         return found
 
@@ -271,11 +271,11 @@ class BytePairCodec:
         return b"".join(out).decode("utf-8", errors="replace")
 
 
-def _backward_automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Moves by state and byte, and the longest token at each state, for tokens spelled backwards.
+def _backward_automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Moves by row and byte, and each state's row and longest token, for tokens spelled backwards.
 
     A state stands for the start of some spelling; where it cannot go on, it moves as the
-    state of its longest proper ending does.
+    state of its longest proper ending does.  States that cannot go on at all share that one's row.
     """
     children: list[dict[int, int]] = [{}]
     longest = [-1]
@@ -289,21 +289,23 @@ def _backward_automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarra
                 longest.append(-1)
             state = following
         longest[state] = i
-    moves = np.zeros((len(children), 256), np.int32)
-    ending, level = [0] * len(children), [0]
+    moves, used = np.zeros((sum(map(bool, children)), 256), np.int32), 0
+    rows, ending, level = np.zeros(len(children), np.int32), [0] * len(children), [0]
     while level:
         below = []
         for state in level:
-            if state:
-                moves[state] = moves[ending[state]]
+            row = rows[ending[state]]
+            if children[state]:
+                moves[used], row, used = moves[row], used, used + 1
+            rows[state] = row
             for byte, following in children[state].items():
-                ending[following] = int(moves[state, byte]) if state else 0
-                moves[state, byte] = following
+                ending[following] = int(moves[row, byte])
+                moves[row, byte] = following
                 if longest[following] < 0:
                     longest[following] = longest[ending[following]]
                 below.append(following)
         level = below
-    return moves.ravel(), np.array(longest, np.int32)
+    return moves.ravel(), rows, np.array(longest, np.int32)
 
 
 @lru_cache(maxsize=2)
