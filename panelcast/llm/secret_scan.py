@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read
+from panelcast.llm.scans import bind, running
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
@@ -43,24 +44,47 @@ FALSE_DISCOVERY_RATE = 0.05
 BINS = 20
 
 _SPAN = "array<struct<start:long,kind:int,end:long,match:string>>"
+_FAR = 2**62        # beyond the end of any text
+_STRETCH = 1024     # code points of a text that are searched for one position
 
 
 def _matches(text: Column, pattern: str, kind: int, possible: Column) -> Column:
     """Spans of all matches.  The pieces between them give the positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), found.alias("match"))
+    pieces = F.transform(F.arrays_zip(F.split(text, pattern, -1).alias("piece"), found.alias("match")), lambda p: F.struct(
+        p["match"].alias("match"), F.coalesce(F.char_length(p["match"]), F.lit(0)).cast("long").alias("size"),
+        F.char_length(p["piece"]).cast("long").alias("gap")))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["piece"])
-        end = start + F.coalesce(F.char_length(pair["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.when(pair["match"].isNull(), state["spans"])
-                        .otherwise(F.array_append(state["spans"], span)).alias("spans"))
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, lambda p: p["gap"] + p["size"]), lambda a, b: a + b, 0)
+        spans = F.transform(F.arrays_zip(pieces.alias("piece"), ends.alias("end")), lambda p: F.struct(
+            (p["end"] - p["piece"]["size"]).alias("start"), F.lit(kind).alias("kind"), p["end"].alias("end"),
+            p["piece"]["match"].alias("match")))
+        return F.filter(spans, lambda s: s["match"].isNotNull())
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.when(possible, spans).otherwise(F.array().cast(_SPAN))
+    return F.when(possible, bind(pieces, placed)).otherwise(F.array().cast(_SPAN))
+
+
+def _reach(spans: Column) -> Column:
+    """The furthest end among each span and those before it."""
+    return running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b), 0)
+
+
+def _apart(tokens: Column, found: Column) -> Column:
+    """The ``tokens`` that overlap no span of ``found``; both are spans, of different kinds."""
+    def judged(spans: Column) -> Column:
+        # A token keeps clear of the spans that start before it and of those that start after it.
+        ends = running(F.transform(spans, lambda s: F.when(s["kind"] < 3, s["end"]).otherwise(0)),
+                       lambda a, b: F.greatest(a, b), 0)
+        starts = F.reverse(running(F.transform(F.reverse(spans), lambda s: F.when(
+            s["kind"] < 3, s["start"]).otherwise(_FAR)), lambda a, b: F.least(a, b), _FAR))
+        near = F.arrays_zip(spans.alias("span"), ends.alias("before"), starts.alias("after"))
+        clear = F.filter(near, lambda n: (n["span"]["kind"] == 3) & (n["before"] <= n["span"]["start"])
+                         & (n["after"] >= n["span"]["end"]))
+        return F.transform(clear, lambda n: n["span"])
+
+    both = (F.size(tokens) > 0) & (F.size(found) > 0)
+    return F.when(both, bind(F.array_sort(F.concat(tokens, found)), judged)).otherwise(tokens)
 
 
 def base_spans(text: Column) -> Column:
@@ -80,38 +104,58 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.070566 * z * z * z)))
 
 
+def _sum_of_squares(values: Column) -> Column:
+    """Sum of the squared frequencies of the distinct values."""
+    def count(state: Column, v: Column) -> Column:
+        # Of c equal values the first adds 1, the next 3 and so on, c * c in all.
+        adds = F.when(v == state["last"], state["adds"] + 2).otherwise(1.0)
+        return F.struct(v.alias("last"), adds.alias("adds"), (state["total"] + adds).alias("total"))
+
+    none = F.struct(F.lit(None).cast("double").alias("last"), F.lit(0.0).alias("adds"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.array_sort(values), none, count, lambda state: state["total"])
+
+
 def randomness(token: Column) -> Column:
     """Combined p-value of the three tests under "characters are uniform random draws"."""
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
 
+    def values(letters: Column) -> Column:
+        return F.struct(
+            F.char_length(token).cast("double").alias("n"), F.char_length(letters).cast("double").alias("k"),
+            F.transform(F.split(token, ""), lambda c: (F.instr(letters, c) - 1).cast("double")).alias("values"))
+
+    def sums(s: Column) -> Column:
+        middle = (s["k"] - 1) / 2
+        return F.struct(
+            s["n"].alias("n"), s["k"].alias("k"), s["values"].alias("values"), middle.alias("middle"),
+            F.size(F.filter(s["values"], lambda v: v > middle)).cast("double").alias("high"),
+            (F.aggregate(s["values"], F.lit(0.0), lambda total, v: total + v) / s["n"]).alias("mean"),
+            F.arrays_zip(F.slice(s["values"], 1, F.size(s["values"]) - 1).alias("x"),
+                         F.slice(s["values"], 2, F.size(s["values"]) - 1).alias("y")).alias("pairs"))
+
     def tests(s: Column) -> Column:
-        n, k, values = s["n"], s["k"], s["values"]
-        squares = F.aggregate(F.array_distinct(values), F.lit(0.0), lambda total, v: total + F.pow(
-            F.size(F.filter(values, lambda x: x == v)).cast("double"), F.lit(2.0)))
+        n, k, high, middle, mean = s["n"], s["k"], s["high"], s["middle"], s["mean"]
         df = k - 1
         spread = 2 / (9 * df)
-        chi = (F.cbrt(F.greatest(F.lit(0.0), squares * k / n - n) / df) - (1 - spread)) / F.sqrt(spread)
-        pairs = F.arrays_zip(F.slice(values, 1, F.size(values) - 1).alias("x"),
-                             F.slice(values, 2, F.size(values) - 1).alias("y"))
-        middle = (k - 1) / 2
-        high = F.size(F.filter(values, lambda v: v > middle)).cast("double")
-        changes = F.size(F.filter(pairs, lambda p: (p["x"] > middle) != (p["y"] > middle)))
+        excess = F.greatest(F.lit(0.0), _sum_of_squares(s["values"]) * k / n - n)
+        chi = (F.cbrt(excess / df) - (1 - spread)) / F.sqrt(spread)
+        changes = F.size(F.filter(s["pairs"], lambda p: (p["x"] > middle) != (p["y"] > middle)))
         expected = 2 * high * (n - high) / n
         runs = (changes - expected) / F.sqrt(F.greatest(
             F.lit(0.25), expected * (expected - 1) / (n - 1)))
-        mean = F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / n
-        power = F.aggregate(values, F.lit(0.0), lambda total, v: total + (v - mean) * (v - mean))
-        lagged = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["x"] - mean) * (p["y"] - mean))
-        serial = F.when(power > 0, (lagged / power + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n))
-        lowest = F.least(_upper_tail(chi), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)))
+        power = F.aggregate(s["values"], F.lit(0.0), lambda total, v: total + (v - mean) * (v - mean))
+        lagged = F.aggregate(s["pairs"], F.lit(0.0), lambda total, p: total + (p["x"] - mean) * (p["y"] - mean))
+        serial = bind(power, lambda power: F.when(
+            power > 0, (lagged / power + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n)))
+        return F.array(chi, F.abs(runs), F.abs(serial))
+
+    def combined(z: Column) -> Column:
+        lowest = F.least(_upper_tail(z[0]), 2 * _upper_tail(z[1]), 2 * _upper_tail(z[2]))
         return 1 - F.pow(1 - F.least(F.lit(1.0), lowest), F.lit(3.0))
 
-    facts = F.struct(
-        F.char_length(token).cast("double").alias("n"), F.char_length(alphabet).cast("double").alias("k"),
-        F.transform(F.split(token, ""), lambda c: (F.instr(alphabet, c) - 1).cast("double")).alias("values"))
-    return F.transform(F.array(facts), tests)[0]
+    return bind(bind(bind(bind(alphabet, values), sums), tests), combined)
 
 
 def _length_class(length: Column) -> Column:
@@ -121,9 +165,8 @@ def _length_class(length: Column) -> Column:
 def candidates(text: Column, found: Column) -> Column:
     """Long tokens with letters and digits outside the spans ``found``, with their p-value bin."""
     tokens = F.filter(_matches(text, RUN, 3, text.rlike(RUN)), lambda t: (
-        t["match"].rlike("[0-9]") & t["match"].rlike("[A-Za-z]")
-        & ~F.exists(found, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))
-    return F.transform(tokens, lambda t: F.struct(
+        t["match"].rlike("[0-9]") & t["match"].rlike("[A-Za-z]")))
+    return F.transform(bind(tokens, lambda tokens: _apart(tokens, found)), lambda t: F.struct(
         t.alias("span"), _length_class(t["end"] - t["start"]).alias("class"),
         F.least(F.floor(randomness(t["match"]) * BINS), F.lit(BINS - 1)).cast("int").alias("bin")))
 
@@ -176,15 +219,22 @@ def redact(docs: DataFrame, placeholder: str = "[secret]") -> DataFrame:
 
     Overlapping spans are replaced once, as one stretch.
     """
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        fresh = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            fresh, F.concat(state["text"], gap, F.lit(placeholder))).otherwise(state["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    cleaned = F.aggregate("secret_spans", start, step, lambda state: F.concat(
-        state["text"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.char_length("text"))))
+    # Finding a position in a string means counting from its start, so long texts go in stretches.
+    stretches = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_STRETCH}}}"), F.lit(0))
+
+    def between(stretches: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _STRETCH).cast("int")
+        near = F.slice(stretches, first + 1, (F.ceil(end / _STRETCH) - first).cast("int"))
+        return F.substring(F.array_join(near, ""), (start - first * _STRETCH + 1).cast("int"), (end - start).cast("int"))
+
+    def joined(stretches: Column) -> Column:
+        starts = F.concat(F.transform("secret_spans", lambda s: s["start"]),
+                          F.array(F.char_length("text").cast("long")))
+        ends = F.concat(F.array(F.lit(0).cast("long")), _reach(F.col("secret_spans")))
+        gaps = F.filter(F.arrays_zip(ends.alias("start"), starts.alias("end")), lambda g: g["start"] <= g["end"])
+        return F.array_join(F.transform(gaps, lambda g: between(stretches, g["start"], g["end"])), placeholder)
+
+    cleaned = bind(stretches, joined)
     text = F.when(F.size("secret_spans") > 0, cleaned).otherwise(F.col("text"))
     return scan(docs).select(*[text.alias(c) if c == "text" else c for c in docs.columns])
 
