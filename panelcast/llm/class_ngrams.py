@@ -54,6 +54,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(partial, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequency_cut(counts: DataFrame, limit: int) -> int:
+    """Lowest count such that at most ``limit`` words of ``counts`` (word, n) reach it.
+
+    Counts are grouped eight to a doubling, so the result has a few hundred rows at any size.
+    """
+    level = F.floor(F.log2(F.col("n")) * 8)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("lowest"))
+    cut, taken = 2**62, 0
+    for row in sorted(levels.collect(), key=lambda r: -r["level"]):
+        taken += row["words"]
+        if taken > limit:
+            break
+        cut = row["lowest"]
+    return cut
+
+
 def _neighbours(rows: DataFrame, size: int, ids_of: Callable[[object], np.ndarray]) -> np.ndarray:
     """``size`` x ``size`` counts of neighbouring ids, where ``ids_of`` maps the only column."""
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,15 +205,17 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ends = texts.count()
     words, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = words + ends, vocabulary + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(min(CLUSTERED_WORDS, FREQUENT_WORDS)).toArrow()
+    # At most FREQUENT_WORDS words reach this count; rarer ones never leave the executors.
+    is_frequent = F.col("n") >= frequency_cut(counts, FREQUENT_WORDS)
+    top = counts.where(is_frequent).orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toArrow()
     core = top["word"].to_pylist()
 
     bigrams = word_bigrams(texts, {w: i for i, w in enumerate(core)})
     member = exchange_classes(bigrams)
     deal = np.eye(ALL_CLASSES)[member]
     others = cut_lineage(class_other_words(texts, dict(zip(core, member.tolist())), deal.T @ bigrams @ deal))
-    more = others.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS - len(core)).toArrow()
-    # Frequent words by rank; the place after theirs is for all others.
+    more = others.where(is_frequent).toArrow()
+    # Frequent words by number; the place after theirs is for all others.
     rank = {w: i for i, w in enumerate(core + more["word"].to_pylist())}
     known_log = np.log10(np.concatenate([top["n"].to_numpy(), more["n"].to_numpy(), [0]]) + 1)
     own_class = np.concatenate([member[:len(core)], more["class"].to_numpy(), [_GAP]]).astype(np.uint8)

@@ -56,6 +56,14 @@ def test_words_outside_the_core_get_classes(documents, monkeypatch, frequent):
     assert min(score[1000], score[1001]) > max(score[1002], score[1003]) + 20
 
 
+def test_frequency_cut_keeps_within_its_limit(spark):
+    counts = [1] * 500 + [2] * 90 + [3, 3, 7, 40, 41, 1000]
+    table = spark.createDataFrame([(str(i).encode(), n) for i, n in enumerate(counts)], "word binary, n long")
+    for limit, cut in ((10_000, 1), (596, 1), (595, 2), (95, 3), (6, 3), (5, 7), (1, 1000)):
+        assert cn.frequency_cut(table, limit) == cut
+    assert cn.frequency_cut(table, 0) > 1000 and cn.frequency_cut(table.limit(0), 5) > 1000
+
+
 def test_nothing_to_learn_from(documents):
     docs = documents([(1, "some words"), (None, None)])
     for r in cn.score_documents(docs, F.lit(False)).collect():
