@@ -8,11 +8,14 @@ due, and a range sort by position gives the training order.  A source short of w
 starts over, at most ``MAX_EPOCHS`` times.
 
 Everything is DataFrame expressions.  Running totals come in two steps, over hash buckets
-of a source and then inside each bucket, so no task holds a whole source.
+of a source and then inside each bucket, so no task holds a whole source.  The number of
+buckets grows with the square root of the number of documents, and so do both steps.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,6 @@ from panelcast.session import cut_lineage
 SCHEDULES = ((4.0, 2.0), (1.0, 1.0), (1.0, 3.0))
 SHARED = 1.5
 MAX_EPOCHS = 2
-BUCKETS = 1024
 
 
 def source_targets(sized: DataFrame, schedules: tuple[tuple[float, float], ...] = SCHEDULES,
@@ -74,10 +76,11 @@ def training_positions(docs: DataFrame, size: Column,
     half a document.  A null source is a source of its own, last in name order.  Rows that
     repeat an id are documents of their own.
     """
+    buckets = 4 * math.isqrt(docs.count()) + 1
     sized = docs.select(
         F.struct("*").alias("doc"), F.col("source"), size.alias("size"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
-        F.xxhash64("doc_id").alias("turn")).withColumn("bucket", F.pmod("turn", F.lit(BUCKETS)))
+        F.xxhash64("doc_id").alias("turn")).withColumn("bucket", F.pmod("turn", F.lit(buckets)))
     totals = cut_lineage(sized.groupBy("key", "bucket").agg(
         F.first("source").alias("source"), F.sum("size").alias("size")))
     targets = source_targets(totals, schedules, shared, epochs)
