@@ -7,6 +7,7 @@ per hour, date, weekday or station), never on row-level data.
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -309,3 +310,19 @@ def slice_readings(df: DataFrame, station_names: list[str] | None = None,
     if exclude_time is not None:
         out = out.where(F.col(time_col) != F.lit(exclude_time))
     return out
+
+
+def numbered_extract(readings: DataFrame, stations: DataFrame, first: date, last: date,
+                     station_ids: list[str] | None = None) -> DataFrame:
+    """Readings from ``first`` to ``last`` (local dates, both included), numbered by time per station.
+
+    Without ``station_ids`` all stations count.  Uncatalogued ones have no name; readings
+    without a station id are left out.
+    """
+    chosen = with_local_time(readings).where(
+        F.col("station_id").isNotNull() & F.to_date("local_time").between(F.lit(first), F.lit(last)))
+    if station_ids is not None:
+        chosen = chosen.where(F.col("station_id").isin(station_ids))
+    line = F.row_number().over(Window.partitionBy("station_id").orderBy("observed_at")).cast("long")
+    return (chosen.withColumn("line", line).join(stations.select("station_id", "station_name"), "station_id", "left")
+            .select("station_id", "line", "station_name", "observed_at", "local_time", "no2_ug_m3"))

@@ -1,4 +1,4 @@
-"""Network monitoring: legal limits, special days, seasonality, outages and revisions.
+"""Network monitoring: limits and air quality, special days, seasonality, wind, drift, outages, revisions.
 
 Everything first shrinks to one row per station and hour, day or year with partial
 aggregation.  Windows over one station then hold a row per day or hour of its span, however
@@ -16,6 +16,16 @@ from panelcast.functions.times import local_date
 from panelcast.operators.explore import with_local_time
 from panelcast.operators.readings import pollutant_lines
 
+# Pollutant codes of the day records, and the index limits of each in micrograms per cubic metre.
+POLLUTANTS = {"no2": 8, "o3": 14, "so2": 1, "pm10": 10, "pm2_5": 9}
+INDEX_LIMITS = {
+    "no2": (10, 25, 60, 100, 150),
+    "o3": (60, 100, 120, 160, 180),
+    "so2": (20, 40, 125, 190, 275),
+    "pm10": (15, 45, 120, 195, 270),
+    "pm2_5": (5, 15, 50, 90, 140),
+}
+SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 # Fixed public holidays as month and day.  A full date names a single day instead.
 HOLIDAYS = ("01-01", "01-06", "05-01", "08-15", "10-12", "11-01", "12-06", "12-08", "12-25")
 
@@ -117,6 +127,66 @@ def sensor_outages(readings: DataFrame, rejected: DataFrame) -> DataFrame:
         "hours", "value_before", "value_after", "rejected_hours", cause.alias("cause"))
 
 
+def air_quality_index(hourly: DataFrame, limits: dict[str, tuple[float, ...]] = INDEX_LIMITS) -> DataFrame:
+    """Index level of each row and the pollutant behind it.
+
+    ``hourly`` has a column for every pollutant in ``limits``.  A value's level is 1 plus the
+    limits that it exceeds; the worst one counts, and on a tie the pollutant named first.
+    """
+    levels = {name: F.when(F.col(name).isNotNull(), sum(((F.col(name) > limit).cast("int") for limit in bounds), F.lit(1)))
+              for name, bounds in limits.items()}
+    main = F.coalesce(*[F.when(level == F.col("level"), F.lit(name)) for name, level in levels.items()])
+    return hourly.withColumn("level", F.greatest(*levels.values())).withColumn("main_pollutant", main)
+
+
+def pollution_rose(hourly: DataFrame, speed_limits: tuple[float, ...] = (5, 10, 20)) -> DataFrame:
+    """NO2 of each station by the sector that the wind comes from and by its speed.
+
+    A sector is centred on its direction and includes its lower edge.  The speed band counts
+    the limits reached.  Hours without direction or speed are left out; the shares of a
+    station's summed NO2 add up to 100.
+    """
+    turned = F.pmod(F.col("wind_direction_10m") + 180 / len(SECTORS), F.lit(360.0))
+    sector = F.array(*map(F.lit, SECTORS))[F.floor(turned * len(SECTORS) / 360).cast("int")]
+    band = sum(((F.col("wind_speed_10m") >= limit).cast("int") for limit in speed_limits), F.lit(0))
+    cells = (hourly.dropna(subset=["wind_direction_10m", "wind_speed_10m"])
+             .groupBy("station_id", sector.alias("sector"), band.alias("speed_band"))
+             .agg(F.count("*").alias("hours"), F.avg("no2_ug_m3").alias("mean_no2"), F.sum("no2_ug_m3").alias("total")))
+    share = safe_ratio(100 * F.col("total"), F.sum("total").over(Window.partitionBy("station_id")))
+    return cells.withColumn("share_percent", share).drop("total")
+
+
+def network_reference(readings: DataFrame) -> DataFrame:
+    """Add ``reference``: the median of all other stations at the same time.
+
+    ``readings`` has one row per station and time.  Without one of its rows, the middle of a
+    sorted hour moves by at most one place, so three values of the hour answer for all of its
+    rows.  Times with a single station are left out.
+    """
+    hour, value = Window.partitionBy("observed_at"), F.col("no2_ug_m3")
+    ranked = (readings.withColumn("rank", F.row_number().over(hour.orderBy("no2_ug_m3")))
+              .withColumn("middle", F.floor(F.count("*").over(hour) / 2))
+              .withColumn("even", F.count("*").over(hour) % 2 == 0))
+    around = [F.max(F.when(F.col("rank") == F.col("middle") + i, value)).over(hour) for i in range(3)]
+    placed = ranked.where("middle > 0").withColumns({f"m{i}": v for i, v in enumerate(around)})
+    # The others' values at places ``middle`` and ``middle`` + 1: those from this row's rank on move up.
+    lower = F.when(F.col("middle") < F.col("rank"), F.col("m0")).otherwise(F.col("m1"))
+    upper = F.when(F.col("middle") + 1 < F.col("rank"), F.col("m1")).otherwise(F.col("m2"))
+    reference = F.when(F.col("even"), lower).otherwise((lower + upper) / 2)
+    return placed.withColumn("reference", reference).drop("rank", "middle", "even", "m0", "m1", "m2")
+
+
+def sensor_drift(readings: DataFrame) -> DataFrame:
+    """Monthly mean difference of each station from the rest of the network, and its change in a year."""
+    compared = network_reference(readings.where("station_id IS NOT NULL").select("station_id", "observed_at", "no2_ug_m3"))
+    monthly = (with_local_time(compared).groupBy("station_id", F.trunc("local_time", "month").alias("month"))
+               .agg(F.count("*").alias("hours"), F.avg("no2_ug_m3").alias("mean_no2"),
+                    F.avg(F.col("no2_ug_m3") - F.col("reference")).alias("mean_difference")))
+    year_before = (Window.partitionBy("station_id").orderBy(12 * F.year("month") + F.month("month"))
+                   .rangeBetween(-12, -12))
+    return monthly.withColumn("yearly_change", F.col("mean_difference") - F.first("mean_difference").over(year_before))
+
+
 def _is_valid(value: Column, flag: Column) -> Column:
     return F.coalesce((flag == "V") & (value >= 0), F.lit(False))
 

@@ -67,20 +67,20 @@ def _hour_slots() -> Column:
     return F.inline(F.array(*slots))
 
 
-def hour_cells(lines: DataFrame) -> DataFrame:
+def hour_cells(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per line and hour slot (0-23) with parsed value, cleaned flag and times.
 
     Columns: source_file, line_number, hour, station_id, year, obs_date, local_midnight,
-    observed_at, value, flag.
+    observed_at, value, flag, and those of the line named in ``keep``.
     """
     base = _with_calendar(_line_parts(lines)).select(
         "source_file", "line_number", "station_id", "year", "obs_date", "local_midnight",
-        _hour_slots())
+        *keep, _hour_slots())
     return base.select(
         "source_file", "line_number", "hour", "station_id", "year", "obs_date",
         "local_midnight", "observed_at",
         parse_decimal("raw_value").alias("value"),
-        clean_flag("raw_flag").alias("flag"),
+        clean_flag("raw_flag").alias("flag"), *keep,
     )
 
 
@@ -129,6 +129,26 @@ def normalize_readings(day_records: DataFrame, ingested_at: datetime = DEFAULT_I
     return as_readings(latest_valid_cells(day_records), ingested_at)
 
 
+def readings_by_pollutant(day_records: DataFrame, codes: dict[str, int]) -> DataFrame:
+    """(station_id, observed_at, a column for each name in ``codes``): valid readings side by side.
+
+    Every pollutant is normalized by itself, as NO2 is.  Readings without a station id are
+    left out.  One shuffle by station-hour serves all pollutants.
+    """
+    code = parse_decimal("magnitud")
+    lines = day_records.where(code.isin(*map(float, codes.values()))).withColumn("pollutant", code)
+    cells = hour_cells(lines, "pollutant")
+    valid = (cells.where(_is_valid(cells) & F.col("station_id").isNotNull())
+             .select("station_id", "observed_at", "pollutant", "value", "source_file", "line_number")
+             .repartition("station_id", "observed_at"))
+    latest = Window.partitionBy("station_id", "observed_at", "pollutant").orderBy(
+        F.col("source_file").desc(), F.col("line_number").desc())
+    return (valid.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
+            .groupBy("station_id", "observed_at")
+            .agg(*[F.max(F.when(F.col("pollutant") == float(c), F.col("value"))).alias(name)
+                   for name, c in codes.items()]))
+
+
 def quarantine_cells(day_records: DataFrame) -> DataFrame:
     """Every NO2 cell that normalization drops or overrides, with the first reason found.
 

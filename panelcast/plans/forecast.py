@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators import autoregression as ar
 from panelcast.operators import backtest as bt
 from panelcast.operators import explore as ex
 from panelcast.operators import features as ft
@@ -176,3 +177,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training weekday means applied to validation hours, with MAE and MSE."""
     return bt.weekday_mean_baseline(chronological_split(spark, data_dir))
+
+
+def autoregressive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's last three days forecast from its own earlier hours, beside what was measured."""
+    return ar.autoregressive_forecast(build_panel(spark, data_dir))

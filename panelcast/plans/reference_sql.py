@@ -36,13 +36,14 @@ _FLAGS = ", ".join(f"v{i:02d}" for i in range(1, 25))
 # NO2 cells of the day records: one row per line and hour slot, with the local date,
 # the naive local time and the UTC instant under the DST policy (standard time for a
 # repeated hour, NULL for a spring-gap hour).
-CELLS_CTE = f"""
+def _cells_cte(codes: str = "8") -> str:
+    return f"""
 lines AS (
   SELECT source_file, line_number, split_part(punto_muestreo, '_', 1) AS station_id,
          {_int('ano')} AS y, {_int('mes')} AS m, {_int('dia')} AS d,
          [{_HOURS}] AS hv, [{_FLAGS}] AS fv
   FROM aq_day_records
-  WHERE {_dec('magnitud')} = 8
+  WHERE {_dec('magnitud')} IN ({codes})
 ),
 cells0 AS (
   SELECT source_file, line_number, station_id, y, r.range::INTEGER AS hour,
@@ -60,6 +61,8 @@ cells AS (
   FROM cells0
 )"""
 
+
+CELLS_CTE = _cells_cte()
 READINGS_CTE = CELLS_CTE + f""",
 readings AS (
   SELECT station_id, observed_at, value AS no2_ug_m3, 'V' AS validity, source_file,
@@ -876,7 +879,53 @@ SELECT punto_muestreo, obs_date, hour, deliveries, a.v, a.f, b.v, b.f, last_sour
        CASE WHEN is_now AND NOT was THEN 'gained' WHEN was AND NOT is_now THEN 'lost' ELSE 'none' END
 FROM judged WHERE a.v IS DISTINCT FROM b.v OR a.f IS DISTINCT FROM b.f""")
 
+_LIMITS = {"no2": (8, [10, 25, 60, 100, 150]), "o3": (14, [60, 100, 120, 160, 180]),
+           "so2": (1, [20, 40, 125, 190, 275]), "pm10": (10, [15, 45, 120, 195, 270]),
+           "pm2_5": (9, [5, 15, 50, 90, 140])}
+AIR_QUALITY_INDEX_SQL = _with(_cells_cte("8, 14, 1, 10, 9"), f"""
+, points AS (SELECT DISTINCT source_file, line_number, {_dec('magnitud')} AS code FROM aq_day_records),
+latest AS (
+  SELECT station_id, observed_at, code, value FROM cells JOIN points USING (source_file, line_number)
+  WHERE flag = 'V' AND value >= 0 AND observed_at IS NOT NULL AND station_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, observed_at, code ORDER BY source_file DESC, line_number DESC) = 1),
+limits (name, place, code, bounds) AS (
+  VALUES {', '.join(f"('{n}', {i}, {c}, {b})" for i, (n, (c, b)) in enumerate(_LIMITS.items()))}),
+judged AS (SELECT *, 1 + len(list_filter(bounds, lambda b: value > b)) AS level FROM latest JOIN limits USING (code))
+SELECT station_id, observed_at, {', '.join(f"max(value) FILTER (name = '{n}')" for n in _LIMITS)},
+       max(level), first(name ORDER BY level DESC, place) FROM judged GROUP BY 1, 2""")
+POLLUTION_ROSE_SQL = _with(HOURLY_MART_CTE, """
+, winds AS (
+  SELECT station_id, no2_ug_m3 AS v, wind_speed_10m AS s, ((wind_direction_10m % 360) + 360) % 360 AS d
+  FROM station_hourly WHERE wind_direction_10m IS NOT NULL AND wind_speed_10m IS NOT NULL),
+placed AS (
+  SELECT station_id, v, (s >= 5)::INT + (s >= 10)::INT + (s >= 20)::INT AS speed_band,
+         CASE WHEN d < 22.5 THEN 'N' WHEN d < 67.5 THEN 'NE' WHEN d < 112.5 THEN 'E' WHEN d < 157.5 THEN 'SE'
+              WHEN d < 202.5 THEN 'S' WHEN d < 247.5 THEN 'SW' WHEN d < 292.5 THEN 'W' WHEN d < 337.5 THEN 'NW'
+              ELSE 'N' END AS sector FROM winds),
+totals AS (SELECT station_id, sum(v) AS total FROM placed GROUP BY 1)
+SELECT p.station_id, sector, speed_band, count(*) AS hours, avg(v) AS mean_no2, 100 * sum(v) / nullif(any_value(total), 0)
+FROM placed p JOIN totals t ON t.station_id IS NOT DISTINCT FROM p.station_id GROUP BY 1, 2, 3""")
+SENSOR_DRIFT_SQL = _with(READINGS_CTE, """
+, compared AS (
+  SELECT a.station_id, a.local_time, any_value(a.no2_ug_m3) AS v, median(b.no2_ug_m3) AS reference
+  FROM local_readings a JOIN readings b ON a.observed_at = b.observed_at AND a.station_id <> b.station_id
+  GROUP BY a.station_id, a.observed_at, a.local_time),
+monthly AS (
+  SELECT station_id, CAST(date_trunc('month', local_time) AS DATE) AS month, count(*) AS hours, avg(v) AS mean_no2,
+         avg(v - reference) AS mean_difference FROM compared GROUP BY 1, 2)
+SELECT m.*, m.mean_difference - p.mean_difference FROM monthly m
+LEFT JOIN monthly p ON p.station_id = m.station_id AND p.month + INTERVAL 1 YEAR = m.month""")
+EXTRACT_READINGS_SQL = _with(BOTH_CTE, """
+SELECT r.station_id, row_number() OVER (PARTITION BY r.station_id ORDER BY r.observed_at) AS line, s.station_name,
+       r.observed_at, r.local_time, r.no2_ug_m3
+FROM local_readings r LEFT JOIN stations s ON s.station_id = r.station_id
+WHERE r.station_id IS NOT NULL AND r.local_time >= '2024-10-01' AND r.local_time < '2025-01-01'""")
+
 REFERENCE_SQL.update({
+    "air_quality_index": AIR_QUALITY_INDEX_SQL,
+    "pollution_rose": POLLUTION_ROSE_SQL,
+    "sensor_drift": SENSOR_DRIFT_SQL,
+    "extract_readings": EXTRACT_READINGS_SQL,
     "annual_limit_report": ANNUAL_LIMIT_REPORT_SQL,
     "event_day_impact": EVENT_DAY_IMPACT_SQL,
     "seasonal_decomposition": SEASONAL_DECOMPOSITION_SQL,

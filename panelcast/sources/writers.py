@@ -202,6 +202,17 @@ def export_results(df: DataFrame, path: str, fmt: str) -> str:
     return path
 
 
+def write_csv_per_key(df: DataFrame, path: str, key: str, order: str) -> None:
+    """Write one CSV file with a header for each value of ``key``, in folders ``file=<value>``.
+
+    A file holds all columns, sorted by ``order``.  One task writes a whole file, so the rows
+    of a key must fit one; they may spill.  Text keeps its outer spaces.
+    """
+    (df.withColumn("file", F.col(key)).repartition("file").sortWithinPartitions("file", order)
+     .write.mode("errorifexists").partitionBy("file")
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+
+
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV back with declared types (ids stay text)."""
     return spark.read.schema(schema).option("header", True).csv(path)
