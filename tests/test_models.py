@@ -91,3 +91,12 @@ def test_holdout_models_beat_a_constant(spark):
     assert set(rows) == {"weekday_mean", *models.HOLDOUT_SETTINGS}
     assert all(r.rmse == pytest.approx(r.mse ** 0.5) and r.mae <= r.rmse for r in rows.values())
     assert min(rows[m].mae for m in models.HOLDOUT_SETTINGS) < rows["weekday_mean"].mae
+
+
+def test_own_models_are_compared_with_the_global_one(spark):
+    rows = lifecycle.specialized_forecasters(spark, DATA, (24,), 5).collect()
+    assert rows and len({r.station_id for r in rows}) == len(rows)
+    for r in rows:
+        assert r.validation_rows > 0 and r.global_mae > 0 and r.baseline_mae >= 0
+        assert (r.local_mae is None) == (r.train_rows == 0)
+        assert r.better == ("local" if r.local_mae is not None and r.local_mae < r.global_mae else "global")
