@@ -12,6 +12,7 @@ from fixtures import ramp_panel
 from panelcast.operators import backtest as bt
 from panelcast.operators import features as ft
 from panelcast.operators import panel as pn
+from panelcast.session import save_wide
 
 
 def test_ramp_h24_uses_only_the_past(spark):
@@ -169,3 +170,15 @@ def test_future_values_do_not_change_past_features(spark, cut, bump):
                       .where(f"prediction_created_at <= timestamp'{limit}'").select(*cols).collect())
 
     assert past(base) == past(changed)
+
+
+def test_saved_features_are_read_by_column(spark):
+    saved = save_wide(ft.feature_frame(ramp_panel(spark, 400), (24,)))
+    assert saved.inputFiles() and saved.count() == 208
+    plan = saved.select("station_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<station_id:string>" in plan
+
+
+def test_features_need_no_window(spark):
+    plan = ft.feature_frame(ramp_panel(spark, 10), (24,))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan     # one pass over the hours of a station serves all shifts
