@@ -116,3 +116,12 @@ def test_partitioned_read_prunes_years_and_union_keeps_duplicates(spark, work_di
         read_partitioned(spark, os.path.join(work_dir, "absent"))
     both = union_batches([a, a.drop("v")])
     assert both.count() == 4 and both.where("v IS NULL").count() == 2
+
+
+def test_a_backlog_of_many_files_makes_few_batches(spark, work_dir):
+    source, state = os.path.join(work_dir, "landed"), os.path.join(work_dir, "state")
+    for line in range(2, 11):
+        day_records(spark, [day_record("hourly_2024/m01.csv", line, ("2024", "1", str(line)))]).coalesce(1).write.mode("append").parquet(source)
+    rs.stream_readings(spark, source, state)
+    batches = [f for f in os.listdir(os.path.join(state, "_checkpoint", "commits")) if f.isdigit()]
+    assert 1 < len(batches) <= rs.BATCHES_OF_BACKLOG
