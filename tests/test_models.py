@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import datetime, timedelta
 
 import pytest
@@ -100,3 +101,8 @@ def test_own_models_are_compared_with_the_global_one(spark):
         assert r.validation_rows > 0 and r.global_mae > 0 and r.baseline_mae >= 0
         assert (r.local_mae is None) == (r.train_rows == 0)
         assert r.better == ("local" if r.local_mae is not None and r.local_mae < r.global_mae else "global")
+
+
+def test_all_fits_of_a_training_run_start_together():
+    started = threading.Barrier(12, timeout=5)      # breaks unless twelve wait at once
+    assert sorted(models.in_parallel([started.wait] * 12)) == list(range(12))
