@@ -84,3 +84,10 @@ def test_legacy_melt_keeps_gaps_and_invalid_values(spark):
     assert len(rows) == 24
     assert rows[0].value is None and rows[1].value is None and rows[2].value == 7.0
     assert rows[0].time == datetime(2024, 5, 6, 0, 30)
+
+
+def test_cells_are_dealt_before_they_are_sorted(spark):
+    df = day_records(spark, [day_record("hourly_2024/a.csv", 2, ("2024", "01", "10"))])
+    plan = rd.normalize_readings(df)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below     # a scan task sorts nothing, however large its split
