@@ -182,3 +182,16 @@ def test_saved_features_are_read_by_column(spark):
 def test_features_need_no_window(spark):
     plan = ft.feature_frame(ramp_panel(spark, 10), (24,))._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan     # one pass over the hours of a station serves all shifts
+
+
+def test_an_origin_is_saved_once_for_all_horizons(spark):
+    saved = []
+
+    def save(origins):
+        saved.append(save_wide(origins))
+        return saved[-1]
+
+    rows = ft.feature_frame(ramp_panel(spark, 400, missing=(390,)), (1, 24, 72), save=save)
+    # An origin needs the 168 hours before it, those of its baselines and the target, but not its own.
+    assert saved[0].count() == 222
+    assert {r[0]: r[1] for r in rows.groupBy("horizon_hours").count().collect()} == {1: 222, 24: 207, 72: 159}
