@@ -52,3 +52,10 @@ def test_removal_matches_counting_every_window(documents, monkeypatch, piece):
 
 def test_empty_table(documents):
     assert repeated_passages.remove_repeats(documents([(1, "x")]).limit(0)).count() == 0
+
+
+def test_spans_are_cut_from_plain_number_arrays():
+    cut = repeated_passages.kept_bytes
+    data = np.frombuffer(b"abcdefghij", np.uint8)
+    assert cut(data, np.array([0, 5, 5]), np.array([2, 1, 1]), 3) == (b"eij", 2)
+    assert cut(data, None, None, 3) == cut(data, np.array([], int), np.array([], int), 3) == (b"abcdefghij", 0)
